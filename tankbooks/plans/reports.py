@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tankbooks.operators import (
     catalog,
     finance,
+    forecast,
     items,
     journal,
     ledger,
+    posting,
     sales,
+    status,
     traffic,
 )
 from tankbooks.plans.books import Books
@@ -277,3 +280,89 @@ def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     hourly = traffic.hourly_traffic(traffic.business_hours(Books(spark, folder).live))
     return traffic.peak_hours(hourly)
+
+
+# --- posting forms -------------------------------------------------------------------------
+
+def validate_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.validate_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+
+
+def price_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.price_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog).select(
+        "ticket_id", "store_id", "total_ves", "litres", "items"
+    )
+
+
+def default_tender(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    priced = posting.price_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+    return posting.default_tender(b.tables.tickets, priced)
+
+
+def split_deferred(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.split_deferred(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+
+
+def post_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.post_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog, b.rates)
+
+
+def post_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.post_deliveries(b.tables.form_entries, b.rates)
+
+
+def post_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.post_expenses(b.tables.form_entries, b.rates)
+
+
+def post_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.post_deposits(b.tables.form_entries, b.rates)
+
+
+def post_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return posting.post_purchases(b.tables.form_entries, catalog.stocked_skus(b.catalog), b.rates)
+
+
+def post_calibrations(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    levels = ledger.tank_level(b.ledger, b.journal)
+    return posting.post_calibrations(b.tables.form_entries, levels, b.rates)
+
+
+# --- status requests and settings --------------------------------------------------------
+
+def void_sales(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return status.void_sales(b.tables.status_requests, b.journal)
+
+
+def mark_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return status.mark_delivered(b.tables.status_requests, b.journal)
+
+
+def apply_status_requests(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return status.apply_status_requests(b.tables.status_requests, b.journal)
+
+
+def upsert_rate(spark: SparkSession, folder: str) -> DataFrame:
+    b = Books(spark, folder)
+    return status.upsert_rate(b.tables.form_entries, b.tables.shop_settings)
+
+
+# --- planning ------------------------------------------------------------------------------
+
+def tank_runout_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    b = Books(spark, folder)
+    levels = ledger.tank_level(b.ledger, b.journal)
+    return forecast.tank_runout_forecast(b.journal, b.ledger, levels, as_of)
