@@ -14,22 +14,26 @@ WEEKDAYS = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Do
 FIRST_HOUR = 9
 LAST_HOUR = 21
 
-TIME_OF_DAY = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+# H:MM or H:MM:SS, hour 0-23, minutes and seconds 00-59: one regex checks every range.
+TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
 
 def day_ts(date_col: Column | str, time_col: Column | str) -> Column:
-    """Local timestamp from a date and an 'H:MM' or 'H:MM:SS' text; NULL when either fails."""
+    """Local timestamp from a date and an 'H:MM' or 'H:MM:SS' text; NULL when either fails.
+
+    One regex validates the text, so the parts can be read with a plain split
+    and ``make_timestamp_ntz`` never sees an out-of-range value.
+    """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     t = strip_ws(time_col)
-    ok = t.rlike(TIME_OF_DAY)
-    hh = F.regexp_extract(t, TIME_OF_DAY, 1).try_cast("int")
-    mm = F.regexp_extract(t, TIME_OF_DAY, 2).try_cast("int")
-    ss_txt = F.regexp_extract(t, TIME_OF_DAY, 4)
-    ss = F.when(ss_txt == "", F.lit(0)).otherwise(ss_txt.try_cast("int"))
-    valid = ok & hh.between(0, 23) & mm.between(0, 59) & ss.between(0, 59)
+    parts = F.split(t, ":")
+    secs = F.coalesce(F.get(parts, 2), F.lit("0"))
     return F.when(
-        valid & d.isNotNull(),
-        F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, ss),
+        t.rlike(TIME_OF_DAY) & d.isNotNull(),
+        F.make_timestamp_ntz(
+            F.year(d), F.month(d), F.dayofmonth(d),
+            F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), secs.cast("int"),
+        ),
     )
 
 

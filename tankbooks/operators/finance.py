@@ -87,29 +87,39 @@ def _finish_pnl(parts: DataFrame, rates: DataFrame, keys: list[str]) -> DataFram
 
 
 def profit_and_loss(
-    live: DataFrame,
+    journal: DataFrame,
     ledger: DataFrame,
     purchases: DataFrame,
     rates: DataFrame,
-    stores: DataFrame,
     start: str | dt.date = "2024-01-01",
     end: str | dt.date = "2024-12-31",
 ) -> DataFrame:
     """Per shop, in dollars over ``[start, end]``: revenue, water, expenses, supplies, profit.
 
-    Revenue counts only 'divisa' methods as dollars ('$' does not count here).
-    ``stores`` lists the shops to report (those present in any journal); a shop
-    with nothing in range gets zeros.
+    Revenue counts live rows and only 'divisa' methods as dollars ('$' does not
+    count here).  Every shop present in any of the three journals gets a row,
+    zeros when nothing falls in range.  Each journal is read once: the range
+    and kind tests sit inside conditional sums, so the same pass also lists
+    the shops.
     """
     s, e = _as_date(start), _as_date(end)
-    parts = _pnl_parts(
-        live.filter(F.col("sale_date").between(s, e)),
-        ledger.filter(F.col("entry_date").between(s, e)),
-        purchases.filter(F.col("purchase_date").between(s, e)),
-        lambda _c: ["store_id"],
-        ("sale_date", "entry_date", "purchase_date"),
+    divisa = tags.is_divisa("method")
+    sale_in = tags.is_live("status") & F.col("sale_date").between(s, e)
+    sales = journal.groupBy("store_id").agg(
+        _dsum(sale_in & divisa, "amount").alias("usd_side"),
+        _dsum(sale_in & ~divisa, "amount").alias("ves_side"),
+    )
+    led_in = F.col("entry_date").between(s, e)
+    costs = ledger.groupBy("store_id").agg(
+        _dsum(led_in & tags.is_water_cost("concept"), "cost_ves").alias("water_ves"),
+        _dsum(led_in & tags.is_expense("concept"), "cost_ves").alias("expense_ves"),
+    )
+    supplies = purchases.groupBy("store_id").agg(
+        F.sum(F.when(F.col("purchase_date").between(s, e), F.col("cost_usd"))).alias("supplies_usd")
+    )
+    parts = sales.unionByName(costs, allowMissingColumns=True).unionByName(
+        supplies, allowMissingColumns=True
     )
-    parts = parts.unionByName(stores.select("store_id"), allowMissingColumns=True)
     return _finish_pnl(parts, rates, ["store_id"])
 
 
@@ -127,50 +137,58 @@ def monthly_profit_and_loss(
     return _finish_pnl(parts, rates, ["store_id", "month"])
 
 
-def cash_position(
-    live: DataFrame,
-    ledger: DataFrame,
-    purchases: DataFrame,
-    rates: DataFrame,
-    stores: DataFrame,
-) -> DataFrame:
-    """All-time dollars per shop: revenue less non-deposit ledger costs and supply purchases.
-
-    Dollar methods here are 'divisa' or '$'.  Cash is 0 for a shop with no live
-    journal row, even if it spent money.
-    """
+def _cash_parts(journal: DataFrame, ledger: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per shop all-time sums for the cash position and litre economics, one pass per journal."""
     foreign = tags.is_foreign("method")
-    sales = live.groupBy("store_id").agg(
-        _dsum(foreign, "amount").alias("usd_side"),
-        _dsum(~foreign, "amount").alias("ves_side"),
-        F.count(F.lit(1)).alias("n_live"),
+    live = tags.is_live("status")
+    sales = journal.groupBy("store_id").agg(
+        _dsum(live & foreign, "amount").alias("usd_side"),
+        _dsum(live & ~foreign, "amount").alias("ves_side"),
+        F.count_if(live).alias("n_live"),
+        _dsum(tags.history_rule("status"), "litres").alias("litres"),
     )
     outflow = ledger.groupBy("store_id").agg(
         _dsum(~contains_ci("concept", "depósito"), "cost_ves").alias("out_ves")
     )
     supplies = purchases.groupBy("store_id").agg(F.sum("cost_usd").alias("supplies_usd"))
-    parts = (
-        stores.select("store_id")
-        .unionByName(sales, allowMissingColumns=True)
-        .unionByName(outflow, allowMissingColumns=True)
+    return (
+        sales.unionByName(outflow, allowMissingColumns=True)
         .unionByName(supplies, allowMissingColumns=True)
         .groupBy("store_id")
         .agg(
             F.sum("usd_side").alias("usd_side"),
             F.sum("ves_side").alias("ves_side"),
             F.sum("n_live").alias("n_live"),
+            F.sum("litres").alias("litres"),
             F.sum("out_ves").alias("out_ves"),
             F.sum("supplies_usd").alias("supplies_usd"),
         )
     )
-    d = _as_double
-    revenue = d("usd_side") + d("ves_side") / F.col("r")
-    out = d("out_ves") / F.col("r")
+
+
+def _revenue() -> F.Column:
+    return _as_double("usd_side") + _as_double("ves_side") / F.col("r")
+
+
+def cash_position(
+    journal: DataFrame,
+    ledger: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+) -> DataFrame:
+    """All-time dollars per shop: revenue less non-deposit ledger costs and supply purchases.
+
+    Dollar methods here are 'divisa' or '$'.  Cash is 0 for a shop with no live
+    journal row, even if it spent money.  Every shop present in any of the
+    three journals gets a row.
+    """
+    revenue = _revenue()
+    out = _as_double("out_ves") / F.col("r")
     sup = F.coalesce(F.col("supplies_usd"), F.lit(0.0))
     cash = F.when(F.coalesce(F.col("n_live"), F.lit(0)) > 0, revenue - out - sup).otherwise(
         F.lit(0.0)
     )
-    return with_rate(parts, rates).select(
+    return with_rate(_cash_parts(journal, ledger, purchases), rates).select(
         "store_id",
         revenue.alias("revenue_usd"),
         out.alias("outflow_usd"),
@@ -179,23 +197,24 @@ def cash_position(
     )
 
 
-def litre_economics(journal: DataFrame, position: DataFrame, litre_cost: DataFrame) -> DataFrame:
+def litre_economics(
+    journal: DataFrame,
+    ledger: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+    litre_cost: DataFrame,
+) -> DataFrame:
     """Per shop: dispensed litres, revenue per litre, latest cost per litre and the markup.
 
     All revenue counts, prepaid and non-water goods included, so the price per
-    litre is a shop-level average rather than a water price.
+    litre is a shop-level average rather than a water price.  Litres and
+    revenue come from the same pass over the journal.
     """
-    litres = (
-        journal.filter(tags.history_rule("status"))
-        .groupBy("store_id")
-        .agg(F.sum("litres").alias("litres"))
-    )
     lit_ = F.coalesce(F.col("litres"), _zero()).cast(DEC)
-    price = F.when(lit_ > 0, F.col("revenue_usd") / lit_.cast("double")).otherwise(F.lit(0.0))
+    price = F.when(lit_ > 0, _revenue() / lit_.cast("double")).otherwise(F.lit(0.0))
     cost = F.coalesce(F.col("cost_per_litre_usd"), F.lit(0.0))
     return (
-        position.select("store_id", "revenue_usd")
-        .join(litres, "store_id", "left")
+        with_rate(_cash_parts(journal, ledger, purchases), rates)
         .join(litre_cost, "store_id", "left")
         .select(
             "store_id",

@@ -60,6 +60,28 @@ def explode_items(live: DataFrame) -> DataFrame:
     )
 
 
+def row_units(details: F.Column | str = "details") -> F.Column:
+    """Units a journal row's item text states, by the same token rules as :func:`explode_items`.
+
+    Computed with higher-order functions on the row's own token array, so a
+    per-day unit total needs no explode and no join back to the row.
+    """
+    d = F.col(details) if isinstance(details, str) else details
+    toks = F.split(d, ITEM_SEPARATOR, -1)
+
+    def counted(t):
+        ok = t.contains(QTY_MARK)
+        for s in SKIP_TOKENS:
+            ok = ok & ~t.contains(s)
+        return ok & F.substring_index(t, QTY_MARK, 1).rlike(QTY_TEXT)
+
+    qtys = F.transform(
+        F.filter(toks, counted), lambda t: strip_ws(F.substring_index(t, QTY_MARK, 1)).try_cast("bigint")
+    )
+    total = F.aggregate(qtys, F.lit(0).cast("bigint"), lambda acc, q: acc + F.coalesce(q, F.lit(0)))
+    return F.coalesce(total, F.lit(0).cast("bigint"))
+
+
 def product_units(
     items: DataFrame,
     start: str | dt.date = "2024-01-01",

@@ -84,22 +84,15 @@ def delivery_history(ledger: DataFrame) -> DataFrame:
 def tank_level(ledger: DataFrame, journal: DataFrame) -> DataFrame:
     """Book tank level per shop: ledger litres in, minus litres of rows whose water has left.
 
-    Both sides reduce to one row per shop with map-side partial sums before
-    they meet, so the join is between two small per-shop tables.
+    Both sides reduce to one row per shop with map-side partial sums; a full
+    outer join of the two small per-shop tables keeps every shop present in
+    either, so neither table is scanned a second time to list shops.
     """
-    zero = F.lit(0).cast("decimal(28,4)")
-    litres_in = ledger.groupBy("store_id").agg(
-        F.coalesce(F.sum("litres"), zero).alias("litres_in")
-    )
-    litres_out = (
-        journal.filter(tags.tank_rule("status"))
-        .groupBy("store_id")
-        .agg(F.coalesce(F.sum("litres"), zero).alias("litres_out"))
-    )
-    stores = journal.select("store_id").union(ledger.select("store_id")).distinct()
-    return level_from_sums(
-        stores.join(litres_in, "store_id", "left").join(litres_out, "store_id", "left")
+    litres_in = ledger.groupBy("store_id").agg(F.sum("litres").alias("litres_in"))
+    litres_out = journal.groupBy("store_id").agg(
+        F.sum(F.when(tags.tank_rule("status"), F.col("litres"))).alias("litres_out")
     )
+    return level_from_sums(litres_in.join(litres_out, "store_id", "full_outer"))
 
 
 def level_from_sums(df: DataFrame) -> DataFrame:

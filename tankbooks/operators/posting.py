@@ -33,49 +33,67 @@ NO_REF = "N/A"
 CHANGE_REF = "Salida Caja"
 
 
-def _lines_with_store(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Ticket lines with their shop and, when the name is in that shop's catalogue, its product."""
+def ticket_facts(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per ticket with lines: the per-ticket sums every checkout rule needs.
+
+    Lines meet their ticket on ``ticket_id`` and the shop's catalogue on
+    ``(store_id, name)``; a single ``groupBy("ticket_id")`` then yields the
+    validation counts, the priced totals and item texts, and the now/later
+    split.  Validation, pricing, the default tender, the split and posting
+    all read this one aggregate.
+    """
     cat = catalog.select(
         "store_id", "name", "position", "price_ves", F.col("litres").alias("unit_litres"),
         F.lit(True).alias("known"),
     )
-    return (
-        lines.join(tickets.select("ticket_id", "store_id"), "ticket_id")
+    ln = (
+        lines.join(tickets.select("ticket_id", "store_id", "deferred"), "ticket_id")
         .join(cat, ["store_id", "name"], "left")
         .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
     )
-
-
-def _or_zero(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(0))
-
-
-def validate_tickets(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each ticket's first failed rule, or NULL; payment is never compared with the total."""
-    ln = _lines_with_store(tickets, lines, catalog).join(
-        tickets.select("ticket_id", "deferred"), "ticket_id"
-    )
-    counted = F.col("qty") != 0
+    q = F.col("qty")
+    counted = q != 0
     deferred = F.col("deferred")
-    per = ln.groupBy("ticket_id").agg(
-        F.count_if(F.col("qty") > 0).alias("n_positive"),
+    priced = (q > 0) & F.col("known")
+    now = F.when(priced, q - F.col("pending_qty"))
+    later = F.when(priced, F.col("pending_qty"))
+    return ln.groupBy("ticket_id").agg(
+        F.count_if(q > 0).alias("n_positive"),
         F.count_if(counted & ~F.col("known")).alias("n_unknown"),
-        F.count_if(F.col("qty") < 0).alias("n_negative"),
+        F.count_if(q < 0).alias("n_negative"),
         F.count_if(
-            counted & deferred & ((F.col("pending_qty") < 0) | (F.col("pending_qty") > F.col("qty")))
+            counted & deferred & ((F.col("pending_qty") < 0) | (F.col("pending_qty") > q))
         ).alias("n_bad_pending"),
         F.coalesce(F.sum(F.when(counted & deferred, F.col("pending_qty"))), F.lit(0)).alias(
             "pending"
         ),
+        F.count_if(priced).alias("n_priced"),
+        _qty_sum("price_ves", F.when(priced, q)).alias("total_ves"),
+        _qty_sum("unit_litres", F.when(priced, q)).alias("litres"),
+        _joined_items(F.when(priced, q)).alias("items"),
+        F.max(F.when(priced & (F.col("name") == PROMO_NAME) & (q == PROMO_QTY), True)).alias(
+            "has_promo_line"
+        ),
+        _joined_items(now).alias("items_now"),
+        _qty_sum("unit_litres", now).alias("litres_now"),
+        _joined_items(later).alias("items_later"),
+        _qty_sum("unit_litres", later).alias("litres_later"),
     )
-    t = tickets.join(per, "ticket_id", "left")
+
+
+def _or_zero(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0))
+
+
+def _error() -> F.Column:
     n = _or_zero
+    deferred = F.col("deferred")
     too_long = F.coalesce(F.length("ref1") > MAX_REFERENCE, F.lit(False)) | F.coalesce(
         F.length("ref2") > MAX_REFERENCE, F.lit(False)
     )
     refd1 = F.coalesce(F.col("method1").isin(*REFERENCED_METHODS), F.lit(False))
     refd2 = F.coalesce(F.col("method2").isin(*REFERENCED_METHODS), F.lit(False))
-    error = (
+    return (
         F.when(n("n_positive") == 0, "empty")
         .when(n("n_unknown") > 0, "unknown_product")
         .when(
@@ -90,7 +108,13 @@ def validate_tickets(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -
             "missing_split_reference",
         )
     )
-    return t.select("ticket_id", "store_id", error.alias("error"))
+
+
+def validate_tickets(tickets: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each ticket's first failed rule, or NULL; payment is never compared with the total."""
+    return tickets.join(facts, "ticket_id", "left").select(
+        "ticket_id", "store_id", _error().alias("error")
+    )
 
 
 def _item_text(qty: F.Column) -> F.Column:
@@ -111,55 +135,37 @@ def _qty_sum(value: str, qty: F.Column) -> F.Column:
     ).cast(MONEY)
 
 
-def priced_lines(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines with qty > 0 whose name is in the ticket shop's catalogue."""
-    return _lines_with_store(tickets, lines, catalog).filter((F.col("qty") > 0) & F.col("known"))
-
-
-def price_tickets(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per ticket: bolivar total, litres and item text in catalogue order (pending ignored)."""
-    q = F.col("qty")
+def price_tickets(tickets: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per ticket with a priced line: bolivar total, litres and item text in catalogue order."""
     return (
-        priced_lines(tickets, lines, catalog)
-        .groupBy("ticket_id", "store_id")
-        .agg(
-            _qty_sum("price_ves", q).alias("total_ves"),
-            _qty_sum("unit_litres", q).alias("litres"),
-            _joined_items(q).alias("items"),
-            F.count(F.lit(1)).alias("_n"),
-            F.max(F.when((F.col("name") == PROMO_NAME) & (q == PROMO_QTY), True)).alias("_promo"),
-        )
+        facts.filter(F.col("n_priced") > 0)
+        .join(tickets.select("ticket_id", "store_id"), "ticket_id")
+        .select("ticket_id", "store_id", "total_ves", "litres", "items")
     )
 
 
-def default_tender(tickets: DataFrame, priced: DataFrame) -> DataFrame:
+def default_tender(tickets: DataFrame, facts: DataFrame) -> DataFrame:
     """The till's proposed first-tender amount: 0 for split payments, the promotion or 0 for
     dollar cash, else the bolivar total."""
-    promo = (F.col("_n") == 1) & F.coalesce(F.col("_promo"), F.lit(False))
+    promo = (F.col("n_priced") == 1) & F.coalesce(F.col("has_promo_line"), F.lit(False))
     amount = (
         F.when(F.col("is_mixed"), F.lit(0))
         .when(F.col("method1") == "Divisa", F.when(promo, F.lit(PROMO_USD)).otherwise(F.lit(0)))
         .otherwise(F.col("total_ves"))
     )
-    return priced.join(tickets.select("ticket_id", "is_mixed", "method1"), "ticket_id").select(
-        "ticket_id", amount.cast(MONEY).alias("default_amount")
+    return (
+        facts.filter(F.col("n_priced") > 0)
+        .join(tickets.select("ticket_id", "is_mixed", "method1"), "ticket_id")
+        .select("ticket_id", amount.cast(MONEY).alias("default_amount"))
     )
 
 
-def split_deferred(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def split_deferred(tickets: DataFrame, facts: DataFrame) -> DataFrame:
     """Deferred tickets' goods split into what leaves now and what is collected later."""
-    deferred = tickets.filter(F.col("deferred"))
-    now = F.col("qty") - F.col("pending_qty")
-    later = F.col("pending_qty")
     return (
-        priced_lines(deferred, lines, catalog)
-        .groupBy("ticket_id")
-        .agg(
-            _joined_items(now).alias("items_now"),
-            _qty_sum("unit_litres", now).alias("litres_now"),
-            _joined_items(later).alias("items_later"),
-            _qty_sum("unit_litres", later).alias("litres_later"),
-        )
+        facts.filter(F.col("n_priced") > 0)
+        .join(tickets.filter(F.col("deferred")).select("ticket_id"), "ticket_id", "left_semi")
+        .select("ticket_id", "items_now", "litres_now", "items_later", "litres_later")
     )
 
 
@@ -180,16 +186,8 @@ def post_tickets(
     payment.  The rows of a ticket are built as one array and exploded, so the
     job is a single pass after the per-ticket aggregates.
     """
-    valid = validate_tickets(tickets, lines, catalog).filter(F.col("error").isNull()).select(
-        "ticket_id"
-    )
-    priced = price_tickets(tickets, lines, catalog).drop("store_id")
-    split = split_deferred(tickets, lines, catalog)
-    t = (
-        with_rate(tickets.join(valid, "ticket_id", "left_semi"), rates)
-        .join(priced, "ticket_id")
-        .join(split, "ticket_id", "left")
-    )
+    facts = ticket_facts(tickets, lines, catalog)
+    t = with_rate(tickets.join(facts, "ticket_id"), rates).filter(_error().isNull())
     has_later = F.col("deferred") & F.col("items_later").isNotNull()
     all_later = has_later & F.col("items_now").isNull()
     part_later = has_later & F.col("items_now").isNotNull()

@@ -2,13 +2,13 @@
 
 Counts are journal *rows*, so a ticket with change or a split payment counts
 more than once, as the shop's traffic screen does.  The dense grids are built
-by joining per-shop counts to fixed spines (7 weekdays, 13 hours), which are
-constant-size and never grow with the data.
+with one conditional aggregate per shop over a fixed set of cells (7 weekdays,
+13 hours), so no spine table or second pass over the journal is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankbooks.functions.clock import FIRST_HOUR, LAST_HOUR, WEEKDAYS, day_ts, hour_label, weekday_es
@@ -34,42 +34,51 @@ def traffic_counts(hours: DataFrame) -> DataFrame:
     return hours.groupBy("store_id", "weekday", "hour").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _spine(spark: SparkSession, name: str, values: list, dtype: str) -> DataFrame:
-    return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
-
-
 def traffic_heatmap(counts: DataFrame) -> DataFrame:
     """Dense weekday x hour grid per shop, Monday to Sunday and 9 to 21, gaps filled with 0.
 
-    ``pivot`` is given its value list, so Spark needs no extra pass to find the
-    hours, and the result is one row per shop and weekday.
+    One aggregate over the (small) per-cell counts gives every shop a 7 x 13
+    grid of conditional sums, which ``inline`` turns into seven rows.  There is
+    no spine join and no second pass to list the shops.
     """
-    spark = counts.sparkSession
-    stores = counts.select("store_id").distinct()
-    order = _spine(spark, "weekday", WEEKDAYS, "string")
-    grid = (
-        counts.groupBy("store_id", "weekday")
-        .pivot("hour", HOURS)
-        .agg(F.sum("n"))
+    cells = {
+        (w, h): F.coalesce(
+            F.sum(F.when((F.col("weekday") == w) & (F.col("hour") == h), F.col("n"))), F.lit(0)
+        ).cast("bigint")
+        for w in WEEKDAYS
+        for h in HOURS
+    }
+    grid = counts.groupBy("store_id").agg(
+        *[c.alias(f"c{WEEKDAYS.index(w)}_{h}") for (w, h), c in cells.items()]
     )
-    cells = [F.coalesce(F.col(str(h)), F.lit(0)).cast("bigint").alias(f"h{h}") for h in HOURS]
-    return (
-        stores.crossJoin(order)
-        .join(grid, ["store_id", "weekday"], "left")
-        .select("store_id", "weekday", *cells)
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(w).alias("weekday"),
+                    *[F.col(f"c{i}_{h}").alias(f"h{h}") for h in HOURS],
+                )
+                for i, w in enumerate(WEEKDAYS)
+            ]
+        )
     )
+    return grid.select("store_id", rows)
 
 
 def hourly_traffic(hours: DataFrame) -> DataFrame:
-    """Rows per shop and opening hour, all thirteen hours present for each shop with traffic."""
-    spark = hours.sparkSession
-    counts = hours.groupBy("store_id", "hour").agg(F.count(F.lit(1)).alias("n"))
-    stores = counts.select("store_id").distinct()
-    spine = _spine(spark, "hour", HOURS, "int")
-    return (
-        stores.crossJoin(spine)
-        .join(counts, ["store_id", "hour"], "left")
-        .select("store_id", "hour", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    """Rows per shop and opening hour, all thirteen hours present for each shop with traffic.
+
+    A single aggregate counts each hour with ``count_if`` and ``inline`` emits
+    the thirteen rows, so hours without rows get 0 without a spine join.
+    """
+    per_store = hours.groupBy("store_id").agg(
+        *[F.count_if(F.col("hour") == h).alias(f"n{h}") for h in HOURS]
+    )
+    rows = F.inline(
+        F.array(*[F.struct(F.lit(h).alias("hour"), F.col(f"n{h}").alias("n")) for h in HOURS])
+    )
+    return per_store.select("store_id", rows).select(
+        "store_id", F.col("hour").cast("int").alias("hour"), F.col("n").cast("bigint").alias("n")
     )
 
 

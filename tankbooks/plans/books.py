@@ -47,17 +47,6 @@ class Books:
     def catalog(self) -> DataFrame:
         return catalog.ingest_catalog(self.tables.catalog)
 
-    @cached_property
-    def stores(self) -> DataFrame:
-        """Shops present in the journal, the tank ledger or supply purchases."""
-        t = self.tables
-        return (
-            t.journal.select("store_id")
-            .union(t.tank_ledger.select("store_id"))
-            .union(t.supply_purchases.select("store_id"))
-            .distinct()
-        )
-
     # --- derived ----------------------------------------------------------------
     @cached_property
     def items(self) -> DataFrame:

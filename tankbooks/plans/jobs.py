@@ -76,7 +76,8 @@ def post_tickets_job(
     so rerunning a batch appends nothing twice.  New rows get ``row_id`` values
     above the journal's highest, ordered by ticket and line.
     """
-    errors = posting.validate_tickets(tickets, lines, catalog).filter(F.col("error").isNotNull())
+    facts = posting.ticket_facts(tickets, lines, catalog)
+    errors = posting.validate_tickets(tickets, facts).filter(F.col("error").isNotNull())
     errors.write.mode("append").parquet(quarantine)
     posted = posting.post_tickets(tickets, lines, catalog, rates)
     journal = _existing(spark, journal_table)

@@ -197,7 +197,7 @@ def profit_and_loss(
     spark: SparkSession, folder: str, start: str = YEAR_START, end: str = YEAR_END
 ) -> DataFrame:
     b = Books(spark, folder)
-    return finance.profit_and_loss(b.live, b.ledger, b.purchases, b.rates, b.stores, start, end)
+    return finance.profit_and_loss(b.journal, b.ledger, b.purchases, b.rates, start, end)
 
 
 def monthly_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,13 +207,12 @@ def monthly_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_position(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return finance.cash_position(b.live, b.ledger, b.purchases, b.rates, b.stores)
+    return finance.cash_position(b.journal, b.ledger, b.purchases, b.rates)
 
 
 def litre_economics(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    position = finance.cash_position(b.live, b.ledger, b.purchases, b.rates, b.stores)
-    return finance.litre_economics(b.journal, position, b.litre_cost)
+    return finance.litre_economics(b.journal, b.ledger, b.purchases, b.rates, b.litre_cost)
 
 
 def reconcile_cash(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +249,7 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return sales.daily_close(b.live, b.items, b.rates)
+    return sales.daily_close(b.live, b.rates)
 
 
 def chain_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,27 +283,28 @@ def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- posting forms -------------------------------------------------------------------------
 
+def _ticket_facts(b: Books) -> DataFrame:
+    return posting.ticket_facts(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+
+
 def validate_tickets(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return posting.validate_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+    return posting.validate_tickets(b.tables.tickets, _ticket_facts(b))
 
 
 def price_tickets(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return posting.price_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog).select(
-        "ticket_id", "store_id", "total_ves", "litres", "items"
-    )
+    return posting.price_tickets(b.tables.tickets, _ticket_facts(b))
 
 
 def default_tender(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    priced = posting.price_tickets(b.tables.tickets, b.tables.ticket_lines, b.catalog)
-    return posting.default_tender(b.tables.tickets, priced)
+    return posting.default_tender(b.tables.tickets, _ticket_facts(b))
 
 
 def split_deferred(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return posting.split_deferred(b.tables.tickets, b.tables.ticket_lines, b.catalog)
+    return posting.split_deferred(b.tables.tickets, _ticket_facts(b))
 
 
 def post_tickets(spark: SparkSession, folder: str) -> DataFrame:
