@@ -38,13 +38,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_export(spark: SparkSession, path: str, table: str, fmt: str = "csv") -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, table: str, fmt: str = "csv", store_id: int | None = None
+) -> DataFrame:
     """Read a sheet export (CSV with a header row, JSON lines, or Parquet) as canonical text columns.
 
     No type inference.  Headers are resolved by :func:`resolve_headers`.  When the
     export has no ``row_id``, the sheet position is taken from the read order with
     ``monotonically_increasing_id``: it is increasing in file order (a split file
     keeps its order across partitions), which is all the row-order rules need.
+    A one-shop export without a ``store_id`` column gets ``store_id``.
     """
     if fmt == "csv":
         raw = (
@@ -61,6 +64,8 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str = "csv") ->
     else:
         raise ValueError(f"unknown export format {fmt!r}")
     out = resolve_headers(raw, table)
+    if "store_id" not in raw.columns and store_id is not None:
+        out = out.withColumn("store_id", F.lit(store_id).cast("bigint"))
     if "row_id" not in raw.columns:
         out = out.withColumn("row_id", F.monotonically_increasing_id() + 1)
     return out
