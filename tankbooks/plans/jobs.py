@@ -24,16 +24,23 @@ def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 
 
-def ingest_journal_job(spark: SparkSession, source: str, table: str, fmt: str = "csv") -> None:
-    """Export → typed journal, one row per ``row_id``, partitioned by store and month."""
-    raw = read_export(spark, source, "journal", fmt)
+def ingest_journal_job(
+    spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
+) -> None:
+    """Export → typed journal, one row per ``row_id``, partitioned by store and month.
+
+    ``store_id`` names the shop of a one-shop export that has no ``store_id`` column.
+    """
+    raw = read_export(spark, source, "journal", fmt, store_id)
     typed = jr.ingest_journal(raw).withColumn("month", _month("sale_date"))
     write_table(typed, table, ["store_id", "month"])
 
 
-def ingest_tank_ledger_job(spark: SparkSession, source: str, table: str, fmt: str = "csv") -> None:
+def ingest_tank_ledger_job(
+    spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
+) -> None:
     """Export → typed tank ledger, partitioned by store and month."""
-    typed = led.ingest_tank_ledger(read_export(spark, source, "tank_ledger", fmt))
+    typed = led.ingest_tank_ledger(read_export(spark, source, "tank_ledger", fmt, store_id))
     write_table(typed.withColumn("month", _month("entry_date")), table, ["store_id", "month"])
 
 
@@ -48,14 +55,28 @@ def ingest_supply_purchases_job(
     write_table(typed, table, ["store_id"])
 
 
-def ingest_catalog_job(spark: SparkSession, source: str, table: str, fmt: str = "csv") -> None:
+def ingest_catalog_job(
+    spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
+) -> None:
     """Export → cleaned catalogue, one row per shop and name, partitioned by store."""
-    write_table(cat_ops.ingest_catalog(read_export(spark, source, "catalog", fmt)), table, ["store_id"])
+    raw = read_export(spark, source, "catalog", fmt, store_id)
+    write_table(cat_ops.ingest_catalog(raw), table, ["store_id"])
+
+
+def _conform(rows: DataFrame, table: DataFrame | None) -> DataFrame:
+    """Cast ``rows`` columns that the table already has to the table's types (e.g. rate)."""
+    if table is None:
+        return rows
+    types = {f.name: f.dataType for f in table.schema.fields}
+    return rows.select(
+        *[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in rows.columns]
+    )
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, with the columns of all its files (posted rows add ids), or None."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException:
         return None
 
@@ -86,7 +107,7 @@ def post_tickets_job(
         posted = posted.join(done, "ticket_id", "left_anti")
     base = journal if journal is not None else posted.select(F.lit(0).cast("bigint").alias("row_id"))
     rows = append_with_new_ids(
-        posted, base, "row_id", F.col("ticket_id") * 4 + F.col("line_no")
+        _conform(posted, journal), base, "row_id", F.col("ticket_id") * 4 + F.col("line_no")
     ).withColumn("month", _month("sale_date"))
     write_table(rows, journal_table, ["store_id", "month"], mode="append")
 
@@ -99,7 +120,7 @@ def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) ->
         rows = rows.join(done, "entry_id", "left_anti")
     base = table if table is not None else rows.select(F.lit(0).cast("bigint").alias("row_id"))
     date_col = "entry_date" if "entry_date" in rows.columns else "purchase_date"
-    out = append_with_new_ids(rows, base, "row_id", F.col("entry_id")).withColumn(
+    out = append_with_new_ids(_conform(rows, table), base, "row_id", F.col("entry_id")).withColumn(
         "month", _month(date_col)
     )
     write_table(out, ledger_table, ["store_id", "month"], mode="append")
@@ -113,7 +134,7 @@ def apply_status_requests_job(
     rejected: str,
 ) -> None:
     """Apply void and delivery requests: write the new journal snapshot and the rejected requests."""
-    journal = spark.read.parquet(journal_table)
+    journal = spark.read.option("mergeSchema", True).parquet(journal_table)
     typed = journal.select(*jr.JOURNAL_COLUMNS)
     judged = status.judge_requests(requests, typed)
     judged.filter(~F.col("accepted")).select(
