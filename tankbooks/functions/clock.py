@@ -18,21 +18,27 @@ LAST_HOUR = 21
 TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
 
+def clock_hour(time_col: Column | str) -> Column:
+    """Hour of an 'H:MM' or 'H:MM:SS' text (validated in full), else NULL."""
+    t = strip_ws(time_col)
+    return F.when(t.rlike(TIME_OF_DAY), F.substring_index(t, ":", 1).cast("int"))
+
+
 def day_ts(date_col: Column | str, time_col: Column | str) -> Column:
     """Local timestamp from a date and an 'H:MM' or 'H:MM:SS' text; NULL when either fails.
 
-    One regex validates the text, so the parts can be read with a plain split
-    and ``make_timestamp_ntz`` never sees an out-of-range value.
+    One regex validates the text, so the parts can be read with plain
+    substring functions and ``make_timestamp_ntz`` never sees an out-of-range value.
     """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     t = strip_ws(time_col)
-    parts = F.split(t, ":")
-    secs = F.coalesce(F.get(parts, 2), F.lit("0"))
+    minute = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
+    second = F.when(F.size(F.split(t, ":")) == 3, F.substring_index(t, ":", -1)).otherwise(F.lit("0"))
     return F.when(
         t.rlike(TIME_OF_DAY) & d.isNotNull(),
         F.make_timestamp_ntz(
             F.year(d), F.month(d), F.dayofmonth(d),
-            F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), secs.cast("int"),
+            F.substring_index(t, ":", 1).cast("int"), minute.cast("int"), second.cast("int"),
         ),
     )
 

@@ -27,9 +27,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space stripped from cell text: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``).
+
+    ``btrim`` with an explicit character set is a plain scan, not a regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank(c: Column | str) -> Column:

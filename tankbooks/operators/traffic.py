@@ -11,21 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankbooks.functions.clock import FIRST_HOUR, LAST_HOUR, WEEKDAYS, day_ts, hour_label, weekday_es
+from tankbooks.functions.clock import (
+    FIRST_HOUR,
+    LAST_HOUR,
+    WEEKDAYS,
+    clock_hour,
+    day_ts,
+    hour_label,
+    weekday_es,
+)
 
 HOURS = list(range(FIRST_HOUR, LAST_HOUR + 1))
 
 
 def business_hours(live: DataFrame) -> DataFrame:
-    """Live rows with a readable date and time between 09:00 and 21:59, with hour and weekday."""
-    ts = day_ts("sale_date", "sale_time")
+    """Live rows with a readable date and time between 09:00 and 21:59, with hour and weekday.
+
+    The hour is read from the time text and filtered first; the timestamp is
+    built once, for the rows that pass.
+    """
+    hour = clock_hour("sale_time")
     return (
-        live.select("row_id", "store_id", ts.alias("ts"))
-        .filter(F.col("ts").isNotNull())
-        .withColumn("hour", F.hour("ts"))
-        .filter(F.col("hour").between(FIRST_HOUR, LAST_HOUR))
-        .withColumn("weekday", weekday_es("ts"))
-        .select("row_id", "store_id", "ts", "hour", "weekday")
+        live.filter(F.col("sale_date").isNotNull() & hour.between(FIRST_HOUR, LAST_HOUR))
+        .select("row_id", "store_id", day_ts("sale_date", "sale_time").alias("ts"))
+        .select("row_id", "store_id", "ts", F.hour("ts").alias("hour"), weekday_es("ts").alias("weekday"))
     )
 
 
