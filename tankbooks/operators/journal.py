@@ -59,12 +59,16 @@ def parse_journal(raw: DataFrame) -> DataFrame:
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """One row per ``row_id``: exact repeated rows of the export count once.
 
-    Rows sharing a ``row_id`` are exact copies, so keying the de-duplication on
-    the id alone is enough.  Spark plans it as a hash aggregate with a map-side
-    partial step, shuffling on ``row_id`` (uniform, never a hot key), and only the
-    columns the caller later uses survive column pruning.
+    Rows sharing a ``row_id`` are exact copies, so grouping on the id and
+    taking any copy's values is enough.  ``max`` is used as that pick because
+    it is deterministic (``first`` is not): Catalyst may then push a semi-join
+    on ``row_id`` (such as "only the requested rows") below this aggregate, and
+    unused columns are pruned from it.  The aggregate combines map-side, so
+    even one group of copies holding a third of the rows collapses before
+    the shuffle on ``row_id``.
     """
-    return raw.dropDuplicates(["row_id"])
+    others = [c for c in raw.columns if c != "row_id"]
+    return raw.groupBy("row_id").agg(*[F.max(c).alias(c) for c in others]).select(*raw.columns)
 
 
 def ingest_journal(raw: DataFrame) -> DataFrame:
@@ -163,11 +167,11 @@ def journal_quality(raw: DataFrame) -> DataFrame:
     """
     copies = raw.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("store_id").alias("store_id"),
-        F.first("sale_date").alias("sale_date"),
-        F.first("amount").alias("amount"),
-        F.first("litres").alias("litres"),
-        F.first("status").alias("status"),
+        F.max("store_id").alias("store_id"),
+        F.max("sale_date").alias("sale_date"),
+        F.max("amount").alias("amount"),
+        F.max("litres").alias("litres"),
+        F.max("status").alias("status"),
     )
     missing = blank("status")
     odd = (

@@ -340,19 +340,25 @@ def post_calibrations(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- status requests and settings --------------------------------------------------------
 
+def _requested_journal(b: Books) -> DataFrame:
+    """The typed journal rows that a status request names, only those de-duplicated and parsed."""
+    ids = b.tables.status_requests.select("row_id").distinct()
+    return journal.ingest_journal(b.tables.journal.join(ids, "row_id", "left_semi"))
+
+
 def void_sales(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return status.void_sales(b.tables.status_requests, b.journal)
+    return status.void_sales(b.tables.status_requests, _requested_journal(b))
 
 
 def mark_delivered(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return status.mark_delivered(b.tables.status_requests, b.journal)
+    return status.mark_delivered(b.tables.status_requests, _requested_journal(b))
 
 
 def apply_status_requests(spark: SparkSession, folder: str) -> DataFrame:
     b = Books(spark, folder)
-    return status.apply_status_requests(b.tables.status_requests, b.journal)
+    return status.apply_status_requests(b.tables.status_requests, _requested_journal(b))
 
 
 def upsert_rate(spark: SparkSession, folder: str) -> DataFrame:
