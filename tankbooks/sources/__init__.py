@@ -1,6 +1,6 @@
 """Reading sheet exports and form tables, resolving their headers, and writing journals."""
 
-from tankbooks.sources.readers import Tables, read_export, read_table
+from tankbooks.sources.readers import Tables, read_export, read_table, read_workbook
 from tankbooks.sources.headers import resolve_headers
 from tankbooks.sources.writers import append_with_new_ids, write_snapshot, write_table
 
@@ -8,6 +8,7 @@ __all__ = [
     "Tables",
     "read_export",
     "read_table",
+    "read_workbook",
     "resolve_headers",
     "append_with_new_ids",
     "write_snapshot",

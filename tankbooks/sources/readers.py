@@ -71,6 +71,27 @@ def read_export(
     return out
 
 
+# Sheet names of a shop's workbook export, by canonical table.
+WORKBOOK_SHEETS = {
+    "journal": "sales",
+    "tank_ledger": "ledger",
+    "supply_purchases": "purchases",
+    "catalog": "products",
+    "shop_settings": "settings",
+}
+
+
+def read_workbook(
+    spark: SparkSession, folder: str, fmt: str = "csv", store_id: int | None = None
+) -> dict[str, DataFrame]:
+    """The five sheets of a workbook export folder (``sales.csv``, ``ledger.csv`` …) as canonical text tables."""
+    ext = {"csv": "csv", "json": "json", "parquet": "parquet"}[fmt]
+    return {
+        table: read_export(spark, os.path.join(folder, f"{sheet}.{ext}"), table, fmt, store_id)
+        for table, sheet in WORKBOOK_SHEETS.items()
+    }
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, folder).journal``."""
 

@@ -179,3 +179,13 @@ def test_traffic(book):
     grid = traffic.traffic_heatmap(traffic.traffic_counts(hours)).collect()
     assert len(grid) == 7
     assert sum(sum(r[f"h{h}"] for h in range(9, 22)) for r in grid) == hours.count()
+
+
+def test_read_workbook_loads_five_sheets(spark):
+    from tankbooks.sources.readers import read_workbook
+
+    wb = read_workbook(spark, GOLDEN, "csv", store_id=1)
+    assert {k: v.count() for k, v in wb.items()} == {
+        "journal": 11, "tank_ledger": 5, "supply_purchases": 4, "catalog": 6, "shop_settings": 3,
+    }
+    assert wb["journal"].filter(F.col("status").isNull()).count() == 0
