@@ -33,7 +33,7 @@ def ingest_journal_job(
     """
     raw = read_export(spark, source, "journal", fmt, store_id)
     typed = jr.ingest_journal(raw).withColumn("month", _month("sale_date"))
-    write_table(typed, table, ["store_id", "month"])
+    write_table(typed, table, ["store_id", "month"], cluster_by=["row_id"])
 
 
 def ingest_tank_ledger_job(
@@ -41,7 +41,9 @@ def ingest_tank_ledger_job(
 ) -> None:
     """Export → typed tank ledger, partitioned by store and month."""
     typed = led.ingest_tank_ledger(read_export(spark, source, "tank_ledger", fmt, store_id))
-    write_table(typed.withColumn("month", _month("entry_date")), table, ["store_id", "month"])
+    write_table(
+        typed.withColumn("month", _month("entry_date")), table, ["store_id", "month"], cluster_by=["row_id"]
+    )
 
 
 def ingest_supply_purchases_job(
@@ -52,7 +54,7 @@ def ingest_supply_purchases_job(
     typed = purchases.ingest_supply_purchases(
         read_export(spark, source, "supply_purchases", fmt), rates
     )
-    write_table(typed, table, ["store_id"])
+    write_table(typed, table, ["store_id"], cluster_by=["row_id"])
 
 
 def ingest_catalog_job(
@@ -109,7 +111,7 @@ def post_tickets_job(
     rows = append_with_new_ids(
         _conform(posted, journal), base, "row_id", F.col("ticket_id") * 4 + F.col("line_no")
     ).withColumn("month", _month("sale_date"))
-    write_table(rows, journal_table, ["store_id", "month"], mode="append")
+    write_table(rows, journal_table, ["store_id", "month"], mode="append", cluster_by=["row_id"])
 
 
 def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) -> None:
@@ -123,7 +125,7 @@ def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) ->
     out = append_with_new_ids(_conform(rows, table), base, "row_id", F.col("entry_id")).withColumn(
         "month", _month(date_col)
     )
-    write_table(out, ledger_table, ["store_id", "month"], mode="append")
+    write_table(out, ledger_table, ["store_id", "month"], mode="append", cluster_by=["row_id"])
 
 
 def apply_status_requests_job(
