@@ -2,18 +2,17 @@
 
 Products are keyed by name within a shop.  A name listed again further down
 the sheet takes the later listing's values but keeps its first position, which
-orders the sales screen.  Positions are numbered without a per-shop window
-(see :mod:`tankbooks.operators.ranking`), so one shop with a huge sheet does
-not land in a single task.
+orders the sales screen.  A shop's catalogue is a product sheet: it grows
+with the number of shops, not with sales, so a per-shop window over one row
+per product name stays small in every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbooks.functions.text import MONEY, contains_ci, parse_decimal_comma, strip_ws
-from tankbooks.operators.ranking import number_within
 
 # Flag texts that mean "tracks stock", compared after trim and upper-case.
 STOCK_FLAGS = ["SI", "SÍ", "YES", "TRUE"]
@@ -52,12 +51,12 @@ def ingest_catalog(raw: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), F.col("row_id")).alias("v"),
         F.min("row_id").alias("first_row"),
     )
-    ranked = number_within(per_name, ["store_id"], [F.col("first_row")], "position")
-    return ranked.select(
+    w = Window.partitionBy("store_id").orderBy("first_row")
+    return per_name.select(
         "store_id",
         "name",
         *[F.col(f"v.{c}").alias(c) for c in values],
-        F.col("position").cast("bigint").alias("position"),
+        F.row_number().over(w).cast("bigint").alias("position"),
     )
 
 

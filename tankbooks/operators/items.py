@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbooks.functions.text import contains_ci, strip_ws
 from tankbooks.operators.journal import journal_range
-from tankbooks.operators.ranking import number_within
 
 ITEM_SEPARATOR = ", "
 QTY_MARK = "x "
@@ -99,12 +98,12 @@ def product_units(
 def product_ranking(units: DataFrame) -> DataFrame:
     """Best sellers per shop: rank 1 has most units, ties by name in code-point order.
 
-    Ranks are numbered over one row per shop and name, after aggregation, with
-    the skew-proof numbering of :func:`number_within`, so a shop with very
-    many distinct names is spread over several tasks.
+    The window runs after aggregation, over one row per shop and item name:
+    its partitions hold a shop's distinct names (the catalogue plus the few
+    variants the till's text produces), never its sales rows.
     """
-    ranked = number_within(units, ["store_id"], [F.desc("units"), F.col("name").asc()], "rank")
-    return ranked.select("store_id", "rank", "name", "units")
+    w = Window.partitionBy("store_id").orderBy(F.desc("units"), F.col("name").asc())
+    return units.select("store_id", F.row_number().over(w).alias("rank"), "name", "units")
 
 
 def match_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
