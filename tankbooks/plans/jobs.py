@@ -94,13 +94,17 @@ def post_tickets_job(
 ) -> None:
     """Post a ticket batch to the journal table.
 
-    Invalid tickets go to ``quarantine`` with their error.  Posted rows carry
+    Invalid tickets go to ``quarantine`` with their error (once, however often
+    the batch is rerun).  Posted rows carry
     ``ticket_id`` and ``line_no``; tickets already in the journal are skipped,
     so rerunning a batch appends nothing twice.  New rows get ``row_id`` values
     above the journal's highest, ordered by ticket and line.
     """
     facts = posting.ticket_facts(tickets, lines, catalog)
     errors = posting.validate_tickets(tickets, facts).filter(F.col("error").isNotNull())
+    held = _existing(spark, quarantine)
+    if held is not None:
+        errors = errors.join(held.select("ticket_id"), "ticket_id", "left_anti")
     errors.write.mode("append").parquet(quarantine)
     posted = posting.post_tickets(tickets, lines, catalog, rates)
     journal = _existing(spark, journal_table)

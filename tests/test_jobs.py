@@ -49,7 +49,9 @@ def test_post_tickets_rerun_appends_nothing_twice(spark, tmp_path):
     assert len(posted) == 1 and posted[0]["details"] == "2x Tapa"
     assert posted[0]["row_id"] > 11
     assert j.select("row_id").distinct().count() == j.count()
-    assert spark.read.parquet(quarantine).filter("ticket_id = 2").select("error").first()[0] == "missing_reference"
+    held = spark.read.parquet(quarantine)
+    assert held.count() == 1
+    assert held.filter("ticket_id = 2").select("error").first()[0] == "missing_reference"
 
 
 def test_snapshot_refuses_its_own_input(spark, tmp_path):
