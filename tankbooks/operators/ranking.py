@@ -5,8 +5,9 @@ key to one task.  When one shop holds a third of a table, that task holds a
 third of the table.  :func:`number_within` instead range-partitions on
 ``(keys, order)`` so a hot key spreads over many tasks, numbers rows inside each
 task, and adds the count of the key's rows in earlier tasks.  The offsets table
-has one row per (task, key) pair, bounded by tasks + keys, which is small
-enough to broadcast.
+has one row per (task, key) pair, at most tasks + keys rows; it is joined
+without a hint, so AQE broadcasts it from its measured size when small and
+falls back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def number_within(
         "_size"
     )
     return (
-        numbered.join(F.broadcast(offsets), ["_task", *keys])
+        numbered.join(offsets, ["_task", *keys])
         .withColumn(name, (F.col("_offset") + F.col("_n")).cast("int"))
         .drop("_task", "_n", "_offset")
     )
