@@ -118,10 +118,15 @@ def journal_range(
 ) -> DataFrame:
     """Rows whose parsed date lies in ``[start, end]``; NULL dates drop out.
 
-    On a journal written partitioned by month the same predicate prunes
-    partitions, since it is a plain range on the date column.
+    On a journal written partitioned by ``month`` (the first day of the row's
+    month), the matching month range is added too, so the scan skips every
+    other month's files.
     """
-    return journal.filter(F.col(date_col).between(_as_date(start), _as_date(end)))
+    s, e = _as_date(start), _as_date(end)
+    rows = journal.filter(F.col(date_col).between(s, e))
+    if "month" in journal.columns:
+        rows = rows.filter(F.col("month").between(F.trunc(s, "month"), F.trunc(e, "month")))
+    return rows
 
 
 def day_detail(live: DataFrame, day: str | dt.date = "2024-12-31") -> DataFrame:

@@ -71,3 +71,41 @@ class Books:
     @cached_property
     def litre_cost(self) -> DataFrame:
         return ledger.latest_litre_cost(self.ledger, self.rates)
+
+
+class TypedBooks(Books):
+    """The same tables read from the typed, partitioned tables that ``ingest_all_job`` writes.
+
+    ``typed`` holds ``journal``, ``tank_ledger``, ``supply_purchases``,
+    ``catalog`` and ``rates``; ``forms`` holds the form tables (tickets, entries,
+    counts, requests).  The journal keeps its ``month`` partition column, so
+    date-ranged reports prune whole months at the scan.
+    """
+
+    def __init__(self, spark: SparkSession, typed: str, forms: str):
+        super().__init__(spark, forms)
+        self.typed = typed.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(f"{self.typed}/{name}")
+        return df.withColumn("store_id", df["store_id"].cast("bigint"))
+
+    @cached_property
+    def journal(self) -> DataFrame:
+        return self._read("journal")
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self._read("tank_ledger")
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return self._read("rates")
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._read("supply_purchases")
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self._read("catalog")

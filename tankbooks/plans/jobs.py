@@ -16,7 +16,7 @@ from tankbooks.operators import catalog as cat_ops
 from tankbooks.operators import journal as jr
 from tankbooks.operators import ledger as led
 from tankbooks.operators import posting, purchases, status
-from tankbooks.sources.readers import read_export
+from tankbooks.sources.readers import read_export, read_table
 from tankbooks.sources.writers import append_with_new_ids, write_snapshot, write_table
 
 
@@ -57,6 +57,30 @@ def ingest_supply_purchases_job(
     write_table(typed, table, ["store_id"], cluster_by=["row_id"])
 
 
+def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
+    """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
+
+    Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
+    ``supply_purchases``, ``catalog`` and ``rates`` partitioned by shop.  Reports
+    then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
+    parsed and de-duplicated once, and date-ranged reports prune months.
+    """
+    def out(name: str) -> str:
+        return f"{typed.rstrip('/')}/{name}"
+
+    raw = {n: read_table(spark, exports, n) for n in
+           ("journal", "tank_ledger", "supply_purchases", "catalog", "shop_settings")}
+    rates = cat_ops.current_rate(raw["shop_settings"])
+    write_table(rates, out("rates"), ["store_id"])
+    journal = jr.ingest_journal(raw["journal"]).withColumn("month", _month("sale_date"))
+    write_table(journal, out("journal"), ["store_id", "month"], cluster_by=["row_id"])
+    ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))
+    write_table(ledger, out("tank_ledger"), ["store_id", "month"], cluster_by=["row_id"])
+    bought = purchases.ingest_supply_purchases(raw["supply_purchases"], rates)
+    write_table(bought, out("supply_purchases"), ["store_id"], cluster_by=["row_id"])
+    write_table(cat_ops.ingest_catalog(raw["catalog"]), out("catalog"), ["store_id"])
+
+
 def ingest_catalog_job(
     spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
 ) -> None:
