@@ -81,7 +81,7 @@ def delivery_history(ledger: DataFrame) -> DataFrame:
     return ranked.select("store_id", "rank", "row_id", "entry_date", "litres", "cost_ves", "concept")
 
 
-def tank_level(ledger: DataFrame, journal: DataFrame) -> DataFrame:
+def tank_level(ledger: DataFrame, journal: DataFrame, low: float = LOW_LEVEL) -> DataFrame:
     """Book tank level per shop: ledger litres in, minus litres of rows whose water has left.
 
     Both sides reduce to one row per shop with map-side partial sums; a full
@@ -92,11 +92,14 @@ def tank_level(ledger: DataFrame, journal: DataFrame) -> DataFrame:
     litres_out = journal.groupBy("store_id").agg(
         F.sum(F.when(tags.tank_rule("status"), F.col("litres"))).alias("litres_out")
     )
-    return level_from_sums(litres_in.join(litres_out, "store_id", "full_outer"))
+    return level_from_sums(litres_in.join(litres_out, "store_id", "full_outer"), low)
 
 
-def level_from_sums(df: DataFrame) -> DataFrame:
-    """Finish a per-shop table of ``litres_in`` and ``litres_out`` sums into the level report."""
+def level_from_sums(df: DataFrame, low: float = LOW_LEVEL) -> DataFrame:
+    """Finish a per-shop table of ``litres_in`` and ``litres_out`` sums into the level report.
+
+    ``is_low`` flags a level under ``low`` litres.
+    """
     zero = F.lit(0).cast("decimal(28,4)")
     lin = F.coalesce(F.col("litres_in"), zero).cast("decimal(28,4)")
     lout = F.coalesce(F.col("litres_out"), zero).cast("decimal(28,4)")
@@ -106,5 +109,5 @@ def level_from_sums(df: DataFrame) -> DataFrame:
         lin.alias("litres_in"),
         lout.alias("litres_out"),
         level.alias("level"),
-        (level < LOW_LEVEL).alias("is_low"),
+        (level < F.lit(low)).alias("is_low"),
     )

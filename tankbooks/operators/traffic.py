@@ -24,15 +24,16 @@ from tankbooks.functions.clock import (
 HOURS = list(range(FIRST_HOUR, LAST_HOUR + 1))
 
 
-def business_hours(live: DataFrame) -> DataFrame:
-    """Live rows with a readable date and time between 09:00 and 21:59, with hour and weekday.
+def business_hours(live: DataFrame, first: int = FIRST_HOUR, last: int = LAST_HOUR) -> DataFrame:
+    """Live rows with a readable date and time in opening hours, with hour and Spanish weekday.
 
-    The hour is read from the time text and filtered first; the timestamp is
-    built once, for the rows that pass.
+    Opening hours run from ``first``:00 to ``last``:59 (09:00 to 21:59 by
+    default).  The hour is read from the time text and filtered first; the
+    timestamp is built once, for the rows that pass.
     """
     hour = clock_hour("sale_time")
     return (
-        live.filter(F.col("sale_date").isNotNull() & hour.between(FIRST_HOUR, LAST_HOUR))
+        live.filter(F.col("sale_date").isNotNull() & hour.between(first, last))
         .select("row_id", "store_id", day_ts("sale_date", "sale_time").alias("ts"))
         .select("row_id", "store_id", "ts", F.hour("ts").alias("hour"), weekday_es("ts").alias("weekday"))
     )
