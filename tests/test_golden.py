@@ -189,3 +189,13 @@ def test_read_workbook_loads_five_sheets(spark):
         "journal": 11, "tank_ledger": 5, "supply_purchases": 4, "catalog": 6, "shop_settings": 3,
     }
     assert wb["journal"].filter(F.col("status").isNull()).count() == 0
+
+
+def test_json_export_reads_like_csv(spark, tmp_path):
+    csv = read_export(spark, os.path.join(GOLDEN, "sales.csv"), "journal", "csv", store_id=1)
+    out = str(tmp_path / "sales.json")
+    raw = spark.read.option("header", True).csv(os.path.join(GOLDEN, "sales.csv"))
+    raw.write.json(out)
+    js = read_export(spark, out, "journal", "json", store_id=1)
+    cols = [c for c in csv.columns if c != "row_id"]
+    assert sorted(map(tuple, csv.select(*cols).collect()), key=str) == sorted(map(tuple, js.select(*cols).collect()), key=str)
