@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
 
 
-def oracle_queries() -> dict[str, str]:
+def report_sql() -> dict[str, str]:
     """Map of report name to its DuckDB SQL text."""
     if not SQL_DIR.is_dir():
         return {}
