@@ -20,6 +20,7 @@ STOCK_FLAGS = ["SI", "SÍ", "YES", "TRUE"]
 DEFAULT_RATE = 60.0
 # Floor applied to any configured rate.
 MIN_RATE = 1.0
+# Settings key holding the current rate, and the category shown for products without one.
 RATE_KEY = "TASA_DIA"
 OTHER_CATEGORY = "💧 Otros"
 

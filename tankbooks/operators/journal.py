@@ -160,6 +160,7 @@ def tag_sale_rows(journal: DataFrame) -> DataFrame:
 
 # Statuses the till writes; anything else is a hand edit.
 KNOWN_STATUSES = ["Activa", "Pendiente", "Entregada"]
+# Start of a void status, followed by the reason.
 VOID_PREFIX = "ANULADA: "
 
 

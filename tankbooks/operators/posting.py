@@ -29,6 +29,7 @@ PROMO_USD = 1
 # Smallest tanker delivery the form accepts, in litres.
 MIN_DELIVERY_LITRES = 2000
 
+# Reference written when a tender has none, and the one a change row carries.
 NO_REF = "N/A"
 CHANGE_REF = "Salida Caja"
 
@@ -256,6 +257,7 @@ def post_tickets(
 # --- ledger and purchase forms ----------------------------------------------------------
 
 LEDGER_COLUMNS = ["entry_id", "store_id", "entry_date", "entry_time", "litres", "cost_ves", "concept", "rate"]
+# Concept texts the ledger forms write: expense and deposit prefixes, calibration surplus and shortfall.
 EXPENSE_PREFIX = "GASTO/NÓMINA: "
 DEPOSIT_PREFIX = "DEPÓSITO: "
 SURPLUS = "AJUSTE/CALIBRACIÓN: Sobrante detectado"

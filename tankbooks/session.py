@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     """A local session: AQE on, UI off, UTC clock, partitions sized for a few cores.
 
     On a cluster, build the session the cluster's way instead; the library
-    never changes the settings of a session it is given.
+    leaves a given session's settings alone, except that it names a local
+    checkpoint folder when the session names none (see :func:`checkpoint_dir`).
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -43,8 +43,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
-
-
-def scratch_dir(prefix: str = "tankbooks-") -> str:
-    """A new local folder for outputs of a local run."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))

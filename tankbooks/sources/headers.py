@@ -60,6 +60,8 @@ ALIASES: dict[str, dict[str, list[str]]] = {
     },
 }
 
+# Category given to every product of a catalogue export without a category column.
+GENERAL_CATEGORY = "💧 Productos Generales"
 # Journal columns whose header is unknown in old exports, by 1-based position.
 JOURNAL_POSITIONS = {"rate": 7, "reference": 9, "status": 11}
 # Columns that sit second in the ledger and purchase sheets, under any header.
@@ -111,7 +113,7 @@ def resolve_headers(raw: DataFrame, table: str) -> DataFrame:
         elif table == "catalog" and name == "sku":
             cols.append(F.col(_pick(headers, "catalog", "name") or "name").cast("string").alias(name))
         elif table == "catalog" and name == "category":
-            cols.append(F.lit("💧 Productos Generales").alias(name))
+            cols.append(F.lit(GENERAL_CATEGORY).alias(name))
         elif table == "catalog" and name == "tracks_stock":
             cols.append(F.lit("NO").alias(name))
         elif table == "catalog" and name == "image":
