@@ -17,7 +17,12 @@ from tankbooks.operators import journal as jr
 from tankbooks.operators import ledger as led
 from tankbooks.operators import posting, purchases, status
 from tankbooks.sources.readers import read_export, read_table
-from tankbooks.sources.writers import append_with_new_ids, write_snapshot, write_table
+from tankbooks.sources.writers import (
+    append_with_new_ids,
+    rows_in_touched_partitions,
+    write_snapshot,
+    write_table,
+)
 
 
 def _month(c: str) -> F.Column:
@@ -121,7 +126,8 @@ def post_tickets_job(
     Invalid tickets go to ``quarantine`` with their error (once, however often
     the batch is rerun).  Posted rows carry
     ``ticket_id`` and ``line_no``; tickets already in the journal are skipped,
-    so rerunning a batch appends nothing twice.  New rows get ``row_id`` values
+    so rerunning a batch appends nothing twice.  That check reads only the shop
+    and month partitions the batch writes to.  New rows get ``row_id`` values
     above the journal's highest, ordered by ticket and line.
     """
     facts = posting.ticket_facts(tickets, lines, catalog)
@@ -133,7 +139,10 @@ def post_tickets_job(
     posted = posting.post_tickets(tickets, lines, catalog, rates)
     journal = _existing(spark, journal_table)
     if journal is not None and "ticket_id" in journal.columns:
-        done = journal.filter(F.col("ticket_id").isNotNull()).select("ticket_id").distinct()
+        touched = rows_in_touched_partitions(
+            journal, posted.withColumn("month", _month("sale_date")), ["store_id", "month"]
+        )
+        done = touched.filter(F.col("ticket_id").isNotNull()).select("ticket_id").distinct()
         posted = posted.join(done, "ticket_id", "left_anti")
     base = journal if journal is not None else posted.select(F.lit(0).cast("bigint").alias("row_id"))
     rows = append_with_new_ids(
@@ -145,11 +154,14 @@ def post_tickets_job(
 def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) -> None:
     """Append posted ledger (or purchase) rows, keyed by ``entry_id``, skipping ones already posted."""
     table = _existing(spark, ledger_table)
+    date_col = "entry_date" if "entry_date" in rows.columns else "purchase_date"
     if table is not None and "entry_id" in table.columns:
-        done = table.filter(F.col("entry_id").isNotNull()).select("entry_id").distinct()
+        touched = rows_in_touched_partitions(
+            table, rows.withColumn("month", _month(date_col)), ["store_id", "month"]
+        )
+        done = touched.filter(F.col("entry_id").isNotNull()).select("entry_id").distinct()
         rows = rows.join(done, "entry_id", "left_anti")
     base = table if table is not None else rows.select(F.lit(0).cast("bigint").alias("row_id"))
-    date_col = "entry_date" if "entry_date" in rows.columns else "purchase_date"
     out = append_with_new_ids(_conform(rows, table), base, "row_id", F.col("entry_id")).withColumn(
         "month", _month(date_col)
     )

@@ -65,3 +65,17 @@ def test_snapshot_refuses_its_own_input(spark, tmp_path):
     jobs.upsert_rate_job(spark, entries, settings_path, out)
     assert spark.read.parquet(out).count() == 1
     assert catalog.current_rate(spark.read.parquet(out)).first()["rate"] == 50.0
+
+
+def test_rows_in_touched_partitions(spark, tmp_path):
+    from tankbooks.sources.writers import rows_in_touched_partitions, write_table
+
+    d = dt.date
+    rows = [(1, 1, d(2024, 1, 1)), (2, 1, d(2024, 2, 1)), (3, 1, None), (4, 2, d(2024, 1, 1)), (5, 2, None)]
+    df = spark.createDataFrame(rows, "row_id long, store_id long, month date")
+    path = str(tmp_path / "t")
+    write_table(df, path, ["store_id", "month"])
+    table = spark.read.parquet(path)
+    batch = spark.createDataFrame([(1, d(2024, 1, 1)), (1, None)], "store_id long, month date")
+    got = sorted(r["row_id"] for r in rows_in_touched_partitions(table, batch, ["store_id", "month"]).collect())
+    assert got == [1, 3]
