@@ -28,18 +28,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     When the session names none (a local run or a test), a fresh folder is
     created and set, so ``DataFrame.checkpoint`` works; on a cluster the setting
-    must point at shared storage and is used as given.
+    must point at shared storage and is used as given.  A Spark Connect session
+    has no ``SparkContext`` here and manages checkpoint storage itself; then
+    nothing is set and the configured folder (or None) is returned.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return current
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        context.setCheckpointDir(current)
         return current
     folder = tempfile.mkdtemp(prefix="tankbooks-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
