@@ -2,8 +2,8 @@
 
 Counts are journal *rows*, so a ticket with change or a split payment counts
 more than once, as the shop's traffic screen does.  The dense grids are built
-with one conditional aggregate per shop over a fixed set of cells (7 weekdays,
-13 hours), so no spine table or second pass over the journal is needed.
+with one aggregate per shop over a fixed set of cells (7 weekdays, 13 hours),
+so no spine table or second pass over the journal is needed.
 """
 
 from __future__ import annotations
@@ -47,28 +47,25 @@ def traffic_counts(hours: DataFrame) -> DataFrame:
 def traffic_heatmap(counts: DataFrame) -> DataFrame:
     """Dense weekday x hour grid per shop, Monday to Sunday and 9 to 21, gaps filled with 0.
 
-    One aggregate over the (small) per-cell counts gives every shop a 7 x 13
-    grid of conditional sums, which ``inline`` turns into seven rows.  There is
-    no spine join and no second pass to list the shops.
+    One ``pivot`` over the (small) per-cell counts, on a weekday-and-hour cell
+    name with the 91 names given up front, gives every shop its whole grid in
+    a single aggregate; ``inline`` turns it into seven rows.  There is no spine
+    join and no second pass to list the shops.
     """
-    cells = {
-        (w, h): F.coalesce(
-            F.sum(F.when((F.col("weekday") == w) & (F.col("hour") == h), F.col("n"))), F.lit(0)
-        ).cast("bigint")
-        for w in WEEKDAYS
-        for h in HOURS
-    }
-    grid = counts.groupBy("store_id").agg(
-        *[c.alias(f"c{WEEKDAYS.index(w)}_{h}") for (w, h), c in cells.items()]
-    )
+    names = [f"{w}_{h}" for w in WEEKDAYS for h in HOURS]
+    cell = F.concat_ws("_", F.col("weekday"), F.col("hour").cast("string"))
+    grid = counts.withColumn("cell", cell).groupBy("store_id").pivot("cell", names).agg(F.sum("n"))
     rows = F.inline(
         F.array(
             *[
                 F.struct(
                     F.lit(w).alias("weekday"),
-                    *[F.col(f"c{i}_{h}").alias(f"h{h}") for h in HOURS],
+                    *[
+                        F.coalesce(F.col(f"`{w}_{h}`"), F.lit(0)).cast("bigint").alias(f"h{h}")
+                        for h in HOURS
+                    ],
                 )
-                for i, w in enumerate(WEEKDAYS)
+                for w in WEEKDAYS
             ]
         )
     )
