@@ -51,3 +51,19 @@ def test_void_returns_exactly_the_rows_litres(spark, data_root):
     before_level, after_level = level(typed), level(after)
     assert after_level[target["store_id"]] - before_level[target["store_id"]] == target["litres"]
     assert all(after_level[s] == before_level[s] for s in before_level if s != target["store_id"])
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "America/Caracas", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for n in ("post_tickets", "apply_status_requests", "business_hours"):
+                df = getattr(reports, n)(spark, folder)
+                got.setdefault(n, []).append(spark_rows(df, df.columns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for n, runs in got.items():
+        assert all(r == runs[0] for r in runs), n
