@@ -256,7 +256,6 @@ def post_tickets(
 
 # --- ledger and purchase forms ----------------------------------------------------------
 
-LEDGER_COLUMNS = ["entry_id", "store_id", "entry_date", "entry_time", "litres", "cost_ves", "concept", "rate"]
 # Concept texts the ledger forms write: expense and deposit prefixes, calibration surplus and shortfall.
 EXPENSE_PREFIX = "GASTO/NÓMINA: "
 DEPOSIT_PREFIX = "DEPÓSITO: "
