@@ -84,15 +84,25 @@ def delivery_history(ledger: DataFrame) -> DataFrame:
 def tank_level(ledger: DataFrame, journal: DataFrame, low: float = LOW_LEVEL) -> DataFrame:
     """Book tank level per shop: ledger litres in, minus litres of rows whose water has left.
 
-    Both sides reduce to one row per shop with map-side partial sums; a full
-    outer join of the two small per-shop tables keeps every shop present in
-    either, so neither table is scanned a second time to list shops.
+    Ledger litres in and dispensed journal litres out are stacked into one
+    table of movements and summed per shop in a single aggregate (map-side
+    partial sums, one shuffle), so every shop present in either table gets a
+    row and no join is needed.
     """
-    litres_in = ledger.groupBy("store_id").agg(F.sum("litres").alias("litres_in"))
-    litres_out = journal.groupBy("store_id").agg(
-        F.sum(F.when(tags.tank_rule("status"), F.col("litres"))).alias("litres_out")
+    moves_in = ledger.select(
+        "store_id",
+        F.col("litres").alias("litres_in"),
+        F.lit(None).cast(MONEY).alias("litres_out"),
+    )
+    moves_out = journal.select(
+        "store_id",
+        F.lit(None).cast(MONEY).alias("litres_in"),
+        F.when(tags.tank_rule("status"), F.col("litres")).alias("litres_out"),
+    )
+    sums = moves_in.unionByName(moves_out).groupBy("store_id").agg(
+        F.sum("litres_in").alias("litres_in"), F.sum("litres_out").alias("litres_out")
     )
-    return level_from_sums(litres_in.join(litres_out, "store_id", "full_outer"), low)
+    return level_from_sums(sums, low)
 
 
 def level_from_sums(df: DataFrame, low: float = LOW_LEVEL) -> DataFrame:
