@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbooks.llm import language, merkle, mixing, pieces, sharding
+from tankbooks.llm import anchors, language, merkle, mixing, pieces, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that occur earlier."""
+    marked = anchors.mark_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return marked.select("document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
