@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbooks.llm import anchors, language, merkle, mixing, pieces, sharding
+from tankbooks.llm import anchors, language, merkle, mixing, pieces, runindex, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,11 @@ def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 20 words that occur earlier."""
     marked = anchors.mark_repeats(_documents(spark, folder).select("doc_id", "text"))
     return marked.select("document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    marked = runindex.mark_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return marked.select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
