@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbooks.llm import anchors, language, merkle, mixing, pieces, runindex, sharding
+from tankbooks.llm import anchors, covertree, language, merkle, mixing, pieces, runindex, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,11 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select(
         "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = table.select(F.col("vec_id").alias("id"), covertree.whole_numbers(F.col("embedding")).alias("vector"))
+    found = covertree.top_k(vectors, vectors.where("id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
