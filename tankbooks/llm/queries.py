@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbooks.llm import anchors, covertree, language, merkle, mixing, pieces, runindex, sharding
+from tankbooks.llm import anchors, covertree, jaccard, language, merkle, mixing, pieces, runindex, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table.select(F.col("vec_id").alias("id"), covertree.whole_numbers(F.col("embedding")).alias("vector"))
     found = covertree.top_k(vectors, vectors.where("id % 20 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard.similar_groups(_documents(spark, folder))
