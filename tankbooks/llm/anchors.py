@@ -104,7 +104,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
         found = _by_document(hits)
         parts = []
-        for batch in slices(texts.select(["place_id", "text"]).to_batches()):
+        for batch in slices(postings.with_text(texts).to_batches()):
             ids = np.asarray(batch.column("place_id"))
             words = split_words(*raw(batch.column("text")))
             hashes, text, start = _rolled(word_hashes(words), words.first, window, OTHER_BASE)
@@ -124,7 +124,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         found = _by_document(repeats)
         parts = []
-        for batch in slices(texts.to_batches()):
+        for batch in slices(postings.with_text(texts).to_batches()):
             words = split_words(*raw(batch.column("text")))
             ids = batch.column("place_id").to_pylist()
             removed, kept = [], []
@@ -147,7 +147,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     rows = postings.keyed(docs, buckets)
     hits = (
-        rows.select("place_id", "text").mapInArrow(probe, postings.schema(PROBE))
+        rows.select("place_id", "document.text").mapInArrow(probe, postings.schema(PROBE))
         .groupBy("bucket").applyInArrow(join, postings.schema(PLACE))
     )
     texts = rows.groupBy("bucket")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ ID_PRIME = 1_000_003  #: spreads ids that grow in steps
 
 def bucket_count(spark: SparkSession) -> int:
     """Buckets that the values are dealt to; it follows the session's shuffle partitions."""
-    return min(4 * shuffle_partitions(spark), 65_000)
+    return min(shuffle_partitions(spark), 65_000)
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -77,12 +78,18 @@ def id_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def keyed(docs: DataFrame, buckets: int) -> DataFrame:
-    """``place_id, text, document``, with the ``bucket`` of the id.
+    """``document`` (the whole row) with its ``place_id`` and the ``bucket`` of that id.
 
-    ``place_id`` is ``doc_id``, or the smallest long for null; ``document`` is the whole row.
+    ``place_id`` is ``doc_id``, or the smallest long for null.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     return docs.select(
         F.pmod(F.pmod(place, F.lit(ID_PRIME)), F.lit(buckets)).cast("int").alias("bucket"),
-        place.alias("place_id"), F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("document"),
+        place.alias("place_id"), F.struct("*").alias("document"),
     )
+
+
+def with_text(table: pa.Table) -> pa.Table:
+    """Rows of :func:`keyed` with the text of their documents as a column of its own."""
+    documents = table.column("document").combine_chunks()
+    return table.append_column("text", pc.struct_field(documents, "text"))

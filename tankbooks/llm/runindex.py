@@ -201,6 +201,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         asked = postings.unpacked(spans, SPAN)
         asked = {name: values[asked["anchor"] > 0] for name, values in asked.items()}
         parts = []
+        texts = postings.with_text(texts)
         ids = texts.column("place_id").to_pylist()
         data, offsets = raw(texts.column("text").combine_chunks())
         start_of = dict(zip(reversed(ids), reversed(offsets[:-1].tolist()), strict=True))
@@ -250,7 +251,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         doc, start = gone["doc"][order], gone["at"][order].astype(np.int64)
         end = start + gone["windows"][order] + window - 1
         parts = []
-        for batch in slices(texts.to_batches()):
+        for batch in slices(postings.with_text(texts).to_batches()):
             data, offsets = raw(batch.column("text"))
             ids = np.asarray(batch.column("place_id"))
             low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
@@ -278,7 +279,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     rows = postings.keyed(docs, buckets)
     texts = rows.groupBy("bucket")
     found = (
-        rows.select("place_id", "text").mapInArrow(cut, postings.schema(SEGMENT))
+        rows.select("place_id", "document.text").mapInArrow(cut, postings.schema(SEGMENT))
         .groupBy("bucket").applyInArrow(compare, postings.schema(SPAN))
     )
     repeats = (
