@@ -25,6 +25,8 @@ from tankbooks.llm.textarrays import LOWER, Words, mixed, raw, rolling, slices,
 CELLS = 1 << 22  #: counters of the frequency sketch
 CELL_PARTS = 64
 GROUP = 2048  #: most sets compared side by side
+PAIRED = 32  #: sets of an entry up to which each pair is looked at by itself
+PARITY_BITS = 1024
 FREQUENT = np.uint64(1 << 63)
 ENTRY = {"entry": np.uint32, "set": np.uint64}
 
@@ -76,6 +78,25 @@ def set_ids(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
+def parities(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, a bit for each of 1024 classes of values: whether it has an odd number of them."""
+    text, _ = _places(values, first)
+    count = np.bincount(text * PARITY_BITS + (values >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS * (len(first) - 1))
+    bits = np.packbits((count & 1).astype(bool)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * (PARITY_BITS // 64), pa.int32()), pa.array(bits))
+
+
+def may_be_similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Drop pairs ``a, b`` whose parities differ in more classes than similar sets have differences."""
+    known = sets.groupBy("set_id").agg(F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"))
+    one, other = (known.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    differ = F.aggregate(
+        F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    near = differ * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
+    return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
+
+
 def _places(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     return text, np.arange(len(values)) - first[text]
@@ -175,7 +196,7 @@ def frequent_cells(texts: DataFrame, width: int) -> np.ndarray:
         return np.zeros(CELLS // 8, np.uint8)
     total = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in sorted(rows, key=lambda row: row["part"])])
     usual = total.mean()
-    return np.packbits(total > usual + 4 * usual**0.5 + 8)
+    return np.packbits(total > usual + 3 * usual**0.5 + 2)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> DataFrame:
@@ -196,11 +217,11 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
         for batch in slices(batches):
             values, first = shingles(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_ids(values, first).view(np.int64))],
-                ["doc_id", "n_shingles", "set_id"],
+                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_ids(values, first).view(np.int64)), parities(values, first)],
+                ["doc_id", "n_shingles", "set_id", "parity"],
             )
 
-    sets = materialised(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"))
+    sets = materialised(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, parity array<long>"))
     frequent = frequent_cells(texts, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,18 +233,34 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        """Link the sets of an entry to the smallest of them."""
+        """Pair the sets of an entry; many of them are linked to the smallest instead."""
         found = postings.unpacked(table, ENTRY)
         entry, node = found["entry"], found["set"].view(np.int64)
         order = np.lexsort((node, entry))
         entry, node = entry[order], node[order]
-        opens = np.concatenate([[True], entry[1:] != entry[:-1]])[: len(entry)]
-        low = node[np.maximum.accumulate(np.where(opens, np.arange(len(node)), 0))]
-        pairs = np.unique(np.column_stack([node, low])[node != low], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    met = texts.mapInArrow(index, postings.schema(ENTRY)).groupBy("bucket").applyInArrow(meet, "a long, b long")
-    links = compare_sets(texts, sets, components(met), width, similarity)
+        new = np.ones(len(entry), bool)
+        new[1:] = (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])
+        entry, node = entry[new], node[new]
+        start = np.searchsorted(entry, entry)
+        many = np.searchsorted(entry, entry, side="right") - start > PAIRED
+        stars = np.column_stack([node, node[start], many])[many & (start < np.arange(len(node)))]
+        pairs = [stars]
+        for step in range(1, PAIRED):
+            same = np.flatnonzero((entry[step:] == entry[:-step]) & ~many[step:])
+            if not len(same):
+                break
+            pairs.append(np.column_stack([node[same + step], node[same], many[same]]))
+        a, b, many = np.unique(np.concatenate(pairs), axis=0).T
+        return pa.table({"a": a, "b": b, "many": many == 1})
+
+    met = materialised(
+        texts.mapInArrow(index, postings.schema(ENTRY))
+        .groupBy("bucket").applyInArrow(meet, "a long, b long, many boolean")
+        .groupBy("a", "b").agg(F.max("many").alias("many"))
+    )
+    near = may_be_similar(met.where("not many").select("a", "b"), sets, similarity)
+    candidates = components(met.where("many").select("a", "b").union(near))
+    links = compare_sets(texts, sets, candidates, width, similarity)
 
     unique = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     joined = components(links).withColumnRenamed("node", "set_id")

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from tankbooks.llm import postings
 from tankbooks.llm.textarrays import covered, mixed, raw, rolling, slices
 
-GRAM = 24  #: bytes of an anchor
+GRAM = 40  #: bytes of an anchor; long enough that texts rarely share one by chance
+AT_ONCE = 2_000_000  #: bytes of text that one index is built over
 PART = 64  #: most windows in a segment
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 SEGMENT = {"anchor": np.uint32, "text": np.uint64, "doc": np.int64, "at": np.int32, "windows": np.uint8}
@@ -215,15 +216,24 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             for part in np.split(order, cuts):
-                parts.append((int(bucket[part[0]]), asked["doc"][part].tolist(), asked["at"][part].tolist(), [text[i] for i in part]))
+                places = (asked[name][part].tolist() for name in ("doc", "at", "anchor"))
+                parts.append((int(bucket[part[0]]), *places, [text[i] for i in part]))
         return pa.table(
-            [pa.array(column, kind) for column, kind in zip(zip(*parts, strict=True) if parts else [[]] * 4, FETCHED.types, strict=True)],
+            [pa.array(column, kind) for column, kind in zip(zip(*parts, strict=True) if parts else [[]] * 5, FETCHED.types, strict=True)],
             schema=FETCHED,
         )
 
     def index(table: pa.Table) -> pa.Table:
-        doc, at, texts = (table.column(name).combine_chunks().flatten() for name in ("doc", "at", "text"))
-        doc, at = np.asarray(doc), np.asarray(at)
+        """Index the segments in groups of whole anchors, one group after the other."""
+        table = pa.table({name: table.column(name).combine_chunks().flatten() for name in ("doc", "at", "anchor", "text")})
+        groups = 1 + table.column("text").nbytes // AT_ONCE
+        group = mixed(np.asarray(table.column("anchor")).astype(np.uint64)) % np.uint64(groups)
+        found = [repeats_of(table.filter(pa.array(group == i))) for i in range(groups)]
+        return to_documents({name: np.concatenate([part[name] for part in found]) for name in SPAN})
+
+    def repeats_of(table: pa.Table) -> dict[str, np.ndarray]:
+        doc, at = np.asarray(table.column("doc")), np.asarray(table.column("at"))
+        texts = table.column("text").combine_chunks()
         order = np.lexsort((at, doc))
         data, offsets = raw(texts.take(pa.array(order)))
         doc, at = doc[order], at[order]
@@ -237,12 +247,10 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         starts = repeated_starts(symbols[:-8], ends[which] - np.arange(len(which)), window)
         text = which[starts]
         place = at[text] + starts - (ends - size)[text]
-        return to_documents(
-            {
-                "doc": doc[text], "at": place.astype(np.int32), "windows": np.ones(len(text), np.uint8),
-                "anchor": np.zeros(len(text), np.uint32),
-            }
-        )
+        return {
+            "doc": doc[text], "at": place.astype(np.int32), "windows": np.ones(len(text), np.uint8),
+            "anchor": np.zeros(len(text), np.uint32),
+        }
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         gone = postings.unpacked(spans, SPAN)
@@ -284,7 +292,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     )
     repeats = (
         texts.cogroup(found.groupBy("bucket"))
-        .applyInArrow(fetch, "bucket int, doc array<long>, at array<int>, text array<binary>")
+        .applyInArrow(fetch, "bucket int, doc array<long>, at array<int>, anchor array<long>, text array<binary>")
         .groupBy("bucket").applyInArrow(index, postings.schema(SPAN))
     )
     shape = rows.schema["document"].dataType.simpleString()
@@ -293,7 +301,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     )
 
 
-FETCHED = pa.schema([("bucket", pa.int32()), ("doc", pa.list_(pa.int64())), ("at", pa.list_(pa.int32())), ("text", pa.list_(pa.binary()))])
+FETCHED = pa.schema([("bucket", pa.int32()), ("doc", pa.list_(pa.int64())), ("at", pa.list_(pa.int32())), ("anchor", pa.list_(pa.int64())), ("text", pa.list_(pa.binary()))])
 
 
 def _table(batches: Iterator[pa.RecordBatch], columns: dict[str, type]) -> pa.Table:
