@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 64
@@ -114,7 +114,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 16_3
     def whole(df: DataFrame) -> DataFrame:
         return df.where("id is not null and vector is not null").groupBy("id").agg(F.max("vector").alias("vector"))
 
-    def in_blocks(df: DataFrame, count: int) -> F.Column:
+    def in_blocks(df: DataFrame, count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
     data_blocks, query_blocks = (max(1, -(-df.count() // block)) for df in (vectors, queries))
@@ -144,7 +144,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 16_3
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def whole_numbers(vector: F.Column, scale: int = 64) -> F.Column:
+def whole_numbers(vector: Column, scale: int = 64) -> Column:
     """``floor(scale * x)`` of every component; null if any is null or not finite."""
     value = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbooks.llm import postings
@@ -26,7 +26,7 @@ CELLS = 1 << 22  #: counters of the frequency sketch
 CELL_PARTS = 64
 GROUP = 2048  #: most sets compared side by side
 PAIRED = 32  #: sets of an entry up to which each pair is looked at by itself
-PARITY_BITS = 1024
+PARITY = ((1024, 0), (8192, 750))  #: classes of values, and from what size of set they are counted
 FREQUENT = np.uint64(1 << 63)
 ENTRY = {"entry": np.uint32, "set": np.uint64}
 
@@ -78,22 +78,38 @@ def set_ids(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def parities(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """For each set, a bit for each of 1024 classes of values: whether it has an odd number of them."""
+def parities(values: np.ndarray, first: np.ndarray, classes: int, least: int) -> pa.Array:
+    """For each set, a bit for each class of values: whether it has an odd number of them.
+
+    Sets of fewer than ``least`` values get null.
+    """
     text, _ = _places(values, first)
-    count = np.bincount(text * PARITY_BITS + (values >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS * (len(first) - 1))
-    bits = np.packbits((count & 1).astype(bool)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * (PARITY_BITS // 64), pa.int32()), pa.array(bits))
+    large = np.diff(first) >= least
+    row = np.cumsum(large) - large
+    chosen = large[text]
+    place = row[text[chosen]] * classes + (values[chosen] >> np.uint64(32)).astype(np.int64) % classes
+    bits = np.packbits((np.bincount(place, minlength=classes * large.sum()) & 1).astype(bool)).view(np.int64)
+    offsets = np.append(row, large.sum()) * (classes // 64)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bits), mask=pa.array(~large))
 
 
 def may_be_similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Drop pairs ``a, b`` whose parities differ in more classes than similar sets have differences."""
-    known = sets.groupBy("set_id").agg(F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"))
-    one, other = (known.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-    differ = F.aggregate(
-        F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    """Drop pairs ``a, b`` that cannot be similar.
+
+    Their sizes are too far apart, or their parities differ in more classes than
+    similar sets of those sizes have differences.
+    """
+    known = sets.groupBy("set_id").agg(*(F.any_value(x).alias(x) for x in ("n_shingles", "coarse", "fine")))
+    one, other = (known.select(F.col("set_id").alias(x), F.struct("n_shingles", "coarse", "fine").alias(f"set_{x}")) for x in "ab")
+
+    def differ(name: str) -> Column:
+        changed = F.zip_with(f"set_a.{name}", f"set_b.{name}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(changed, F.lit(0), lambda total, x: total + x)
+
+    sizes = F.col("set_a.n_shingles"), F.col("set_b.n_shingles")
+    near = (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & (
+        F.coalesce(differ("fine"), differ("coarse")) * (100 + similarity) <= (sizes[0] + sizes[1]) * (100 - similarity)
     )
-    near = differ * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
     return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
 
 
@@ -217,11 +233,11 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
         for batch in slices(batches):
             values, first = shingles(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_ids(values, first).view(np.int64)), parities(values, first)],
-                ["doc_id", "n_shingles", "set_id", "parity"],
+                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_ids(values, first).view(np.int64)), *(parities(values, first, *kind) for kind in PARITY)],
+                ["doc_id", "n_shingles", "set_id", "coarse", "fine"],
             )
 
-    sets = materialised(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, parity array<long>"))
+    sets = materialised(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, coarse array<long>, fine array<long>"))
     frequent = frequent_cells(texts, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
