@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tankbooks.functions import tags
 from tankbooks.operators.journal import _as_date
-from tankbooks.operators.ledger import LOW_LEVEL
+from tankbooks.operators.ledger import LOW_LEVEL, tank_level
 
 # Days of history behind the daily draw.
 WINDOW_DAYS = 28
@@ -27,17 +27,21 @@ WINDOW_DAYS = 28
 def tank_runout_forecast(
     journal: DataFrame,
     ledger: DataFrame,
-    levels: DataFrame,
     as_of: str | dt.date = "2024-12-31",
     window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """Per shop: level, trailing daily draw and deliveries, days until low, and that date.
+    """Per shop: level at the end of ``as_of``, trailing daily draw and deliveries, days until
+    the first day that ends below the mark, and that date.
 
-    ``days_to_low`` is 0 when the level is already under the mark and NULL when
+    Undated rows count towards the level.  ``days_to_low`` is 0 when the level is already under the mark and NULL when
     the shop drew no water in the window (no run-out in sight).
     """
     end = _as_date(as_of)
     start = F.date_sub(end, window_days - 1)
+    levels = tank_level(
+        ledger.filter(F.col("entry_date").isNull() | (F.col("entry_date") <= F.lit(end))),
+        journal.filter(F.col("sale_date").isNull() | (F.col("sale_date") <= F.lit(end))),
+    )
     draw = (
         journal.filter(tags.tank_rule("status") & F.col("sale_date").between(start, end))
         .groupBy("store_id")
@@ -56,7 +60,7 @@ def tank_runout_forecast(
     above = F.col("level").cast("double") - F.lit(LOW_LEVEL)
     days = (
         F.when(above < 0, F.lit(0))
-        .when(daily_draw > 0, F.floor(above / daily_draw))
+        .when(daily_draw > 0, F.floor(above / daily_draw) + 1)
         .cast("int")
     )
     return (

@@ -76,9 +76,9 @@ def ticket_facts(tickets: DataFrame, lines: DataFrame, catalog: DataFrame) -> Da
             "has_promo_line"
         ),
         _joined_items(now).alias("items_now"),
-        _qty_sum("unit_litres", now).alias("litres_now"),
+        _side_litres(now).alias("litres_now"),
         _joined_items(later).alias("items_later"),
-        _qty_sum("unit_litres", later).alias("litres_later"),
+        _side_litres(later).alias("litres_later"),
     )
 
 
@@ -136,6 +136,11 @@ def _qty_sum(value: str, qty: F.Column) -> F.Column:
     ).cast(MONEY)
 
 
+def _side_litres(qty: F.Column) -> F.Column:
+    """Litres of one side of a split; pending above the quantity makes the other side negative."""
+    return F.coalesce(F.sum(F.coalesce(F.col("unit_litres"), F.lit(0)) * qty), F.lit(0)).cast(MONEY)
+
+
 def price_tickets(tickets: DataFrame, facts: DataFrame) -> DataFrame:
     """Per ticket with a priced line: bolivar total, litres and item text in catalogue order."""
     return (

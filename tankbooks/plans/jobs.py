@@ -52,12 +52,17 @@ def ingest_tank_ledger_job(
 
 
 def ingest_supply_purchases_job(
-    spark: SparkSession, source: str, settings_source: str, table: str, fmt: str = "csv"
+    spark: SparkSession,
+    source: str,
+    settings_source: str,
+    table: str,
+    fmt: str = "csv",
+    store_id: int | None = None,
 ) -> None:
     """Export → typed purchases with dollar cost, partitioned by store."""
-    rates = cat_ops.current_rate(read_export(spark, settings_source, "shop_settings", fmt))
+    rates = cat_ops.current_rate(read_export(spark, settings_source, "shop_settings", fmt, store_id))
     typed = purchases.ingest_supply_purchases(
-        read_export(spark, source, "supply_purchases", fmt), rates
+        read_export(spark, source, "supply_purchases", fmt, store_id), rates
     )
     write_table(typed, table, ["store_id"], cluster_by=["row_id"])
 
@@ -108,7 +113,9 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, with the columns of all its files (posted rows add ids), or None."""
     try:
         return spark.read.option("mergeSchema", True).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -154,18 +161,23 @@ def post_tickets_job(
 def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) -> None:
     """Append posted ledger (or purchase) rows, keyed by ``entry_id``, skipping ones already posted."""
     table = _existing(spark, ledger_table)
-    date_col = "entry_date" if "entry_date" in rows.columns else "purchase_date"
+    purchase = "purchase_date" in rows.columns
+    date_col = "purchase_date" if purchase else "entry_date"
+    parts = ["store_id"] if purchase else ["store_id", "month"]
+    if purchase:
+        paid_at = F.when(F.col("rate") == 0, 1.0).otherwise(F.col("rate").cast("double"))
+        rows = rows.withColumn("cost_usd", F.col("cost_ves").cast("double") / paid_at)
+    else:
+        rows = rows.withColumn("month", _month(date_col))
     if table is not None and "entry_id" in table.columns:
         touched = rows_in_touched_partitions(
-            table, rows.withColumn("month", _month(date_col)), ["store_id", "month"]
+            table, rows, parts
         )
         done = touched.filter(F.col("entry_id").isNotNull()).select("entry_id").distinct()
         rows = rows.join(done, "entry_id", "left_anti")
     base = table if table is not None else rows.select(F.lit(0).cast("bigint").alias("row_id"))
-    out = append_with_new_ids(_conform(rows, table), base, "row_id", F.col("entry_id")).withColumn(
-        "month", _month(date_col)
-    )
-    write_table(out, ledger_table, ["store_id", "month"], mode="append", cluster_by=["row_id"])
+    out = append_with_new_ids(_conform(rows, table), base, "row_id", F.col("entry_id"))
+    write_table(out, ledger_table, parts, mode="append", cluster_by=["row_id"])
 
 
 def apply_status_requests_job(
@@ -183,7 +195,9 @@ def apply_status_requests_job(
         "request_id", "store_id", "row_id", "kind", "reason", "requested_at", "rule"
     ).write.mode("errorifexists").parquet(rejected)
     changes = status.apply_status_requests(requests, typed)
-    write_snapshot(status.apply_to_journal(journal, changes), snapshot, journal_table)
+    write_snapshot(
+        status.apply_to_journal(journal, changes), snapshot, journal_table, ["store_id", "month"], ["row_id"]
+    )
 
 
 def upsert_rate_job(

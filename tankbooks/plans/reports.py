@@ -454,5 +454,4 @@ def upsert_rate(spark: SparkSession, folder: str) -> DataFrame:
 def tank_runout_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per shop, the day the book tank level falls below the low mark at the recent daily draw."""
     b = Books(spark, folder)
-    levels = ledger.tank_level(b.ledger, b.journal)
-    return forecast.tank_runout_forecast(b.journal, b.ledger, levels, as_of)
+    return forecast.tank_runout_forecast(b.journal, b.ledger, as_of)

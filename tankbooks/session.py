@@ -11,8 +11,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     """A local session: AQE on, UI off, UTC clock, partitions sized for a few cores.
 
     On a cluster, build the session the cluster's way instead; the library
-    leaves a given session's settings alone, except that it names a local
-    checkpoint folder when the session names none (see :func:`checkpoint_dir`).
+    leaves a given session's settings alone (see :func:`checkpoint_dir`).
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -28,24 +27,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that the session's ``spark.checkpoint.dir`` names.
 
-    When the session names none (a local run or a test), a fresh folder is
-    created and set, so ``DataFrame.checkpoint`` works; on a cluster the setting
-    must point at shared storage and is used as given.  A Spark Connect session
-    has no ``SparkContext`` here and manages checkpoint storage itself; then
-    nothing is set and the configured folder (or None) is returned.
+    Executors on other machines must reach it, so only a local session that names
+    none gets a temporary folder; a cluster session without one is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        context = spark.sparkContext
-    except Exception:
-        return current
-    if current:
-        context.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="tankbooks-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    context.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tankbooks-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder

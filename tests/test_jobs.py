@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tankbooks.operators import catalog
 from tankbooks.plans import jobs
+from tankbooks.operators.journal import JOURNAL_COLUMNS
 from tankbooks.sources.schemas import TICKET_LINES, TICKETS
+from tankbooks.sources.writers import write_table
 
 GOLDEN = os.path.join(os.path.dirname(__file__), "golden")
 
@@ -79,3 +81,38 @@ def test_rows_in_touched_partitions(spark, tmp_path):
     batch = spark.createDataFrame([(1, d(2024, 1, 1)), (1, None)], "store_id long, month date")
     got = sorted(r["row_id"] for r in rows_in_touched_partitions(table, batch, ["store_id", "month"]).collect())
     assert got == [1, 3]
+
+
+def test_rows_posted_after_a_status_snapshot_join_the_journal(spark, tmp_path):
+    # Made-up journal: two live sales, one of which is then voided.
+    journal = spark.createDataFrame(
+        [(1, 7, dt.date(2024, 12, 30)), (2, 7, dt.date(2024, 12, 31))], "row_id long, store_id long, sale_date date"
+    )
+    typed = {f: F.lit(None).cast("string") for f in JOURNAL_COLUMNS if f not in journal.columns}
+    journal = journal.withColumns(typed | {"status": F.lit("Activa"), "month": F.trunc("sale_date", "month")})
+    table, snapshot = str(tmp_path / "journal"), str(tmp_path / "snapshot")
+    write_table(journal, table, ["store_id", "month"], cluster_by=["row_id"])
+    requests = spark.createDataFrame(
+        [(1, 7, 2, "void", "error", dt.datetime(2024, 12, 31, 20))],
+        "request_id long, store_id long, row_id long, kind string, reason string, requested_at timestamp",
+    )
+    jobs.apply_status_requests_job(spark, requests, table, snapshot, str(tmp_path / "rejected"))
+    later = journal.limit(1).withColumn("row_id", F.lit(3).cast("long"))
+    write_table(later, snapshot, ["store_id", "month"], mode="append", cluster_by=["row_id"])
+    assert sorted(r["row_id"] for r in spark.read.parquet(snapshot).collect()) == [1, 2, 3]
+
+
+def test_posted_purchases_join_the_ingested_ones(spark, tmp_path):
+    # Made-up purchases of one shop.
+    table = str(tmp_path / "purchases")
+    schema = "row_id long, store_id long, purchase_date date, sku string, qty long, cost_ves decimal(18,4), rate decimal(18,4), cost_usd double"
+    day = dt.date(2024, 12, 30)
+    write_table(spark.createDataFrame([(1, 7, day, "T1", 2, Decimal(100), Decimal(50), 2.0)], schema), table, ["store_id"])
+    posted = spark.createDataFrame(
+        [(5, 7, day, "09:00", "T1", 4, Decimal(400), 40.0)],
+        "entry_id long, store_id long, purchase_date date, purchase_time string, sku string, qty long, cost_ves decimal(18,4), rate double",
+    )
+    for _ in range(2):  # a rerun appends nothing
+        jobs.post_ledger_job(spark, posted, table)
+    rows = spark.read.option("mergeSchema", True).parquet(table).orderBy("row_id").collect()
+    assert [(r["row_id"], r["cost_usd"]) for r in rows] == [(1, 2.0), (2, 10.0)]

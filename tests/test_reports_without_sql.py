@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tankbooks.operators import forecast, items, ledger
+from tankbooks.operators import forecast, items
 from tankbooks.sources.headers import resolve_headers
 
 
@@ -47,12 +47,14 @@ def test_runout_forecast_against_hand_figures(spark):
          (3, 3, as_of - dt.timedelta(days=1), Decimal(100), "Cisterna")],
         "row_id long, store_id long, entry_date date, litres decimal(18,4), concept string",
     )
-    levels = ledger.tank_level(ledger_rows, journal)
-    got = {r["store_id"]: r for r in forecast.tank_runout_forecast(journal, ledger_rows, levels, as_of).collect()}
-    # Shop 1: level 5000 - 2800 = 2200; (2200 - 200) / 100 = 20 days.
-    assert got[1]["daily_draw_litres"] == pytest.approx(100) and got[1]["days_to_low"] == 20
-    assert got[1]["runout_date"] == as_of + dt.timedelta(days=20)
+    got = {r["store_id"]: r for r in forecast.tank_runout_forecast(journal, ledger_rows, as_of).collect()}
+    # Shop 1: level 5000 - 2800 = 2200; after 20 days it is 200, and a day later below.
+    assert got[1]["daily_draw_litres"] == pytest.approx(100) and got[1]["days_to_low"] == 21
+    assert got[1]["runout_date"] == as_of + dt.timedelta(days=21)
     assert got[1]["deliveries"] == 1
+    earlier = as_of - dt.timedelta(days=10)
+    past = {r["store_id"]: r["level"] for r in forecast.tank_runout_forecast(journal, ledger_rows, earlier).collect()}
+    assert past[1] == -1800 and past[2] == 3000  # 18 days drawn, the delivery still to come
     assert got[2]["days_to_low"] is None and got[2]["runout_date"] is None
     assert got[3]["days_to_low"] == 0 and got[3]["runout_date"] == as_of
 
