@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tankbooks.llm import anchors, jaccard, language, mixing, pieces
 from tankbooks.llm.queries import model_file
-from tankbooks.llm.storage import checkpoint_folder
+from tankbooks.session import checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's ``documents.parquet``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    target = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4()}"
+    target = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     for place, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{target}/{place}")
         docs = spark.read.parquet(f"{target}/{place}")

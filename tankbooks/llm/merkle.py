@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tankbooks.llm.storage import shuffle_partitions
 
-SECTION = r"(?<=\n\n)"
-PARAGRAPH = r"(?<=\n)"
-CLAUSE = r"(?<=[.,;:!?] )"
+SECTION = r"(?<=\n\n)(?!\z)"
+PARAGRAPH = r"(?<=\n)(?!\z)"
+CLAUSE = r"(?<=[.,;:!?] )(?!\z)"
 LEAF_DIGITS = 8
 
 
