@@ -16,21 +16,26 @@ from tankbooks.llm.storage import materialised
 MARKS = r"^(?:[ \t]*>)+"
 
 
+def _quoted(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t")).startswith(">")
+
+
 def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_substr(line, F.lit(MARKS)), "[^>]", ""))
+    marks = F.regexp_replace(F.regexp_substr(line, F.lit(MARKS)), "[^>]", "")
+    return F.when(_quoted(line), F.length(marks)).otherwise(0)
 
 
 def _normal(line: Column) -> Column:
-    return F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"\s+", " ")))
+    words = F.when(_quoted(line), F.regexp_replace(line, MARKS, "")).otherwise(line)
+    return F.trim(F.lower(F.regexp_replace(words, r"\s+", " ")))
 
 
 def parse_lines(messages: DataFrame) -> DataFrame:
     """Non-blank lines as ``thread, message, level, hash, size``; level 0 is the message's own."""
     lines = messages.select("thread", "message", F.explode(F.split("text", "\n")).alias("line"))
-    return (
-        lines.select("thread", "message", F.coalesce(_level(F.col("line")), F.lit(0)).alias("level"), _normal(F.col("line")).alias("line"))
-        .where("line <> ''")
-        .select("thread", "message", "level", F.xxhash64("line").alias("hash"), F.length("line").alias("size"))
+    normal = _normal(F.col("line"))
+    return lines.where(F.btrim("line", F.lit(" \t\r\f\v>")) != "").select(
+        "thread", "message", _level(F.col("line")).alias("level"), F.xxhash64(normal).alias("hash"), F.length(normal).alias("size")
     )
 
 
@@ -53,23 +58,28 @@ def find_parents(lines: DataFrame) -> DataFrame:
 def reply_depths(tree: DataFrame) -> DataFrame:
     """``thread, message, parent, root, depth`` by pointer doubling.
 
-    Each pass doubles how far up a message sees, so a thread of depth d takes
-    log2(d) passes.  Parents are earlier than their replies, so it always ends.
+    Each pass doubles how far up a message sees, so a thread of depth d takes about
+    log2(d) passes, and messages that have reached their root take no part in later
+    ones.  Parents are earlier than their replies, so it always ends.
     """
-    seen = materialised(
-        tree.withColumn("root", F.coalesce("parent", "message")).withColumn("depth", F.col("parent").isNotNull().cast("int"))
+    below = F.col("parent").isNotNull()
+    climbing = materialised(
+        tree.withColumns({"root": F.coalesce("parent", "message"), "depth": below.cast("int"), "arrived": ~below})
     )
-    while True:
-        above = seen.where("depth > 0").select(
-            "thread", F.col("message").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more")
+    placed = climbing.where("arrived")
+    while not (rest := climbing.where("not arrived")).isEmpty():
+        above = placed.unionByName(rest).select(
+            "thread", F.col("message").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"),
+            F.col("arrived").alias("ends"),
         )
-        raised = materialised(seen.join(above, ["thread", "root"], "left"))
-        if raised.where("more is not null").isEmpty():
-            return seen
-        seen = raised.select(
-            "thread", "message", "parent", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+        climbing = materialised(
+            rest.join(above, ["thread", "root"]).select(
+                "thread", "message", "parent", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+                F.col("ends").alias("arrived"),
+            )
         )
+        placed = placed.unionByName(climbing.where("arrived"))
+    return placed.drop("arrived")
 
 
 def link_quotations(messages: DataFrame, thread: str = "conv_id", message: str = "turn") -> DataFrame:
@@ -91,9 +101,9 @@ def link_quotations(messages: DataFrame, thread: str = "conv_id", message: str =
         .agg(F.max(F.struct("text", "role")).alias("said"))
         .select("thread", "message", "said.*")
     )
-    parents = find_parents(parse_lines(rows))
+    parents = find_parents(materialised(parse_lines(rows)))
     placed = reply_depths(rows.select("thread", "message").join(parents, ["thread", "message"], "left"))
-    own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(MARKS))
+    own = F.filter(F.split("text", "\n"), lambda line: ~_quoted(line))
     text = F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
     same = rows["thread"].eqNullSafe(placed["thread"]) & rows["message"].eqNullSafe(placed["message"])
     return rows.join(placed, same).select(
