@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankbooks.functions import tags
 from tankbooks.functions.text import contains_ci, strip_ws
 from tankbooks.operators.journal import journal_range
 
@@ -118,6 +119,16 @@ def match_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def match_units(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Units per catalogue product: ``store_id, name, sku, qty``.
+
+    Items are summed per shop and raw name first, so the catalogue meets one row per
+    name, however often a best seller was sold.
+    """
+    sold = items.groupBy("store_id", F.col("raw_name").alias("name")).agg(F.sum("qty").alias("qty"))
+    return sold.join(catalog.select("store_id", "name", "sku"), ["store_id", "name"])
+
+
 def is_new_bottle(name: F.Column | str = "name") -> F.Column:
     """A new bottle: the name holds 'botellón' but not 'recarga' (case-folded, accents kept)."""
     return contains_ci(name, "botellón") & ~contains_ci(name, "recarga")
@@ -174,3 +185,34 @@ def approx_product_ranking(items: DataFrame, share: float = HEAVY_SHARE) -> Data
         .filter(F.col("units") >= F.col("total") * F.lit(share))
         .select("name", F.col("units").cast("double").alias("units_est"))
     )
+
+
+# What a pending order and a partly collected one add to the item text.
+CUSTOMER_TEXT = " (Cliente: "
+PREPAID_TEXT = " (Cobro incl. Pendientes)"
+# An item's start: its quantity at the beginning of the text or after a comma.
+ITEM_START = r"(^|, )([0-9]{1,18}x )"
+
+
+def item_count_audit(live: DataFrame) -> DataFrame:
+    """Per shop and name, the units sold beside the units that the till counts.
+
+    The till cuts the item text at every comma and skips some parts; here an item runs
+    to the next quantity, so names may hold commas and change or customer texts lose
+    no item.
+    """
+    text = F.substring_index(strip_ws("details"), CUSTOMER_TEXT, 1)
+    text = F.when(text.endswith(PREPAID_TEXT), F.left(text, F.length(text) - len(PREPAID_TEXT))).otherwise(text)
+    parts = F.split(F.regexp_replace(text, ITEM_START, "\u0001$2"), "\u0001")
+    item = F.explode(F.slice(parts, 2, F.size(parts)))
+    sold = live.filter(tags.is_transaction("details") & F.col("details").isNotNull()).select("store_id", item.alias("item"))
+    sold = sold.select(
+        "store_id",
+        strip_ws(F.expr("substr(item, instr(item, 'x ') + 2)")).alias("name"),
+        F.substring_index("item", "x ", 1).cast("bigint").alias("sold"),
+        F.lit(0).cast("bigint").alias("till"),
+    )
+    till = explode_items(live).select("store_id", "name", F.lit(0).cast("bigint").alias("sold"), F.col("qty").alias("till"))
+    return sold.unionByName(till).groupBy("store_id", "name").agg(
+        F.sum("sold").alias("sold_units"), F.sum("till").alias("till_units")
+    )

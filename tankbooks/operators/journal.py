@@ -73,7 +73,7 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 
 def ingest_journal(raw: DataFrame) -> DataFrame:
     """The typed sales journal: one row per distinct ``row_id``; no row is dropped for bad values."""
-    return parse_journal(distinct_rows(raw))
+    return distinct_rows(parse_journal(raw))
 
 
 def live_journal(journal: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ ledger brought in minus the litres the journal handed over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbooks.functions import tags
@@ -121,3 +121,24 @@ def level_from_sums(df: DataFrame, low: float = LOW_LEVEL) -> DataFrame:
         level.alias("level"),
         (level < F.lit(low)).alias("is_low"),
     )
+
+
+def tank_level_history(ledger: DataFrame, journal: DataFrame) -> DataFrame:
+    """Book tank level per shop at the end of every day with a movement.
+
+    Undated movements count from the start.  Movements are summed per shop and day
+    first, so the running total's window holds one row per calendar day.
+    """
+    zero = F.lit(0).cast(MONEY)
+    litres = F.coalesce(F.col("litres"), zero)
+    moves = ledger.select("store_id", F.col("entry_date").alias("day"), litres.alias("litres_in"), zero.alias("litres_out")).unionByName(
+        journal.filter(tags.tank_rule("status")).select(
+            "store_id", F.col("sale_date").alias("day"), zero.alias("litres_in"), litres.alias("litres_out")
+        )
+    )
+    days = moves.groupBy("store_id", "day").agg(F.sum("litres_in").alias("litres_in"), F.sum("litres_out").alias("litres_out"))
+    so_far = Window.partitionBy("store_id").orderBy(F.asc_nulls_first("day")).rowsBetween(Window.unboundedPreceding, 0)
+    level = F.sum(F.col("litres_in") - F.col("litres_out")).over(so_far)
+    return days.withColumn("level", level.cast("decimal(28,4)")).filter(F.col("day").isNotNull()).select(
+        "store_id", "day", "litres_in", "litres_out", "level"
+    )

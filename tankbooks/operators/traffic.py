@@ -8,7 +8,10 @@ so no spine table or second pass over the journal is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankbooks.functions.clock import (
@@ -106,3 +109,38 @@ def peak_hours(hourly: DataFrame) -> DataFrame:
     return picks.select("store_id", rows).select(
         "store_id", "kind", "hour", hour_label("hour").alias("label"), "n"
     )
+
+
+def traffic_change(hours: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows per shop, weekday and hour from ``start`` to ``end`` beside the period before.
+
+    The period before has as many days and ends the day before ``start``.  Daily means
+    divide by how often the weekday occurs in the period; they are NULL if it does not.
+    Each shop with traffic in either period gets the whole grid.
+    """
+    length = (end - start).days + 1
+    day = F.to_date("ts")
+
+    def occurrences(first: dt.date) -> Column:
+        n = Counter((first + dt.timedelta(i)).weekday() for i in range(length))
+        return F.array(*[F.lit(n[i] or None).cast("int") for i in range(7)])
+
+    cells = (
+        hours.filter(day.between(start - dt.timedelta(length), end))
+        .groupBy("store_id", (F.weekday("ts") * 24 + F.col("hour")).alias("cell"))
+        .agg(F.count_if(day >= start).alias("n"), F.count_if(day < start).alias("n_before"))
+    )
+    grids = cells.groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct("cell", F.struct("n", "n_before")))).alias("counts"))
+    spots = F.array(*[F.struct(F.lit(d).alias("day"), F.lit(h).alias("hour")) for d in range(7) for h in HOURS])
+    grid = grids.select("store_id", "counts", F.inline(spots))
+    found = grid.withColumn("found", F.try_element_at("counts", F.col("day") * 24 + F.col("hour")))
+    n, before = (F.coalesce(F.col(f"found.{c}"), F.lit(0)).cast("bigint") for c in ("n", "n_before"))
+    return found.select(
+        "store_id",
+        F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.col("day") + 1).alias("weekday"),
+        "hour",
+        n.alias("n"),
+        before.alias("n_before"),
+        (n / F.get(occurrences(start), F.col("day"))).alias("per_day"),
+        (before / F.get(occurrences(start - dt.timedelta(length)), F.col("day"))).alias("per_day_before"),
+    )

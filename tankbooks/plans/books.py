@@ -8,6 +8,7 @@ runs; Catalyst then prunes each report down to the columns it uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,23 @@ class Books:
     def journal(self) -> DataFrame:
         return journal.ingest_journal(self.tables.journal)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The typed journal as exported: a row may occur several times."""
+        return journal.parse_journal(self.tables.journal)
+
+    def journal_rows(self, rowwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``rowwise`` of the typed journal, each journal row counted once.
+
+        ``rowwise`` filters and maps single rows and keeps ``row_id``.  It runs before
+        copies are removed, so only what it keeps is shuffled.
+        """
+        return journal.distinct_rows(rowwise(self.lines))
+
+    def live_rows(self, rowwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """:meth:`journal_rows` of the rows that are not void."""
+        return self.journal_rows(lambda rows: rowwise(journal.live_journal(rows)))
+
     @cached_property
     def live(self) -> DataFrame:
         return journal.live_journal(self.journal)
@@ -64,9 +82,13 @@ class Books:
     def sku_costs(self) -> DataFrame:
         return purchases.sku_costs(self.purchases)
 
+    @cached_property
+    def product_units(self) -> DataFrame:
+        return items.match_units(self.items, self.catalog)
+
     @cached_property
     def sku_units(self) -> DataFrame:
-        return items.sku_units(self.matched, self.catalog)
+        return items.sku_units(self.product_units, self.catalog)
 
     @cached_property
     def litre_cost(self) -> DataFrame:
@@ -94,6 +116,13 @@ class TypedBooks(Books):
     def journal(self) -> DataFrame:
         return self._read("journal")
 
+    @property
+    def lines(self) -> DataFrame:
+        return self.journal
+
+    def journal_rows(self, rowwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return rowwise(self.journal)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self._read("tank_ledger")

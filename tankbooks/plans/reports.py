@@ -8,6 +8,8 @@ year (2024) and its last day; pass others to report another period.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tankbooks.operators import (
@@ -20,6 +22,7 @@ from tankbooks.operators import (
     posting,
     sales,
     status,
+    tickets,
     traffic,
 )
 from tankbooks.plans.books import Books
@@ -100,17 +103,17 @@ def dispensed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each journal row's litres and whether its water has left, under the tank rule and the sales-
     history rule.
     """
-    return journal.dispensed_sales(Books(spark, folder).journal)
+    return Books(spark, folder).journal_rows(journal.dispensed_sales)
 
 
 def pending_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Paid orders still waiting to be collected (status exactly 'Pendiente')."""
-    return journal.pending_deliveries(Books(spark, folder).live)
+    return Books(spark, folder).live_rows(journal.pending_deliveries)
 
 
 def voidable_sales(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Live rows that may still be voided on ``as_of``: dated that day, the two before, or later."""
-    return journal.voidable_sales(Books(spark, folder).live, as_of)
+    return Books(spark, folder).live_rows(lambda live: journal.voidable_sales(live, as_of))
 
 
 def journal_range(
@@ -119,25 +122,42 @@ def journal_range(
     """Journal rows dated between ``start`` and ``end`` inclusive, voids included, as ranged
     reports see them.
     """
-    return journal.journal_range(Books(spark, folder).journal, start, end).select(
-        "row_id", "store_id", "sale_date", "sale_time", "details", "amount", "method",
-        "litres", "status",
+    return Books(spark, folder).journal_rows(
+        lambda rows: journal.journal_range(rows, start, end).select(
+            "row_id", "store_id", "sale_date", "sale_time", "details", "amount", "method",
+            "litres", "status",
+        )
     )
 
 
+def customer_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and customer: orders paid but not collected, and since when."""
+    return tickets.customer_backlog(Books(spark, folder).live_rows(tickets.pending_orders))
+
+
+def rebuild_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines put back together into tickets, with what each was worth."""
+    return tickets.rebuild_tickets(journal.live_journal(Books(spark, folder).lines))
+
+
+def reused_payment_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobile payment references used with the same amount on more than one ticket."""
+    return tickets.reused_payment_references(journal.live_journal(Books(spark, folder).lines))
+
+
 def day_detail(spark: SparkSession, folder: str, day: str = AS_OF) -> DataFrame:
     """One day's live journal lines per shop, as the daily screen lists them."""
-    return journal.day_detail(Books(spark, folder).live, day)
+    return Books(spark, folder).live_rows(lambda live: journal.day_detail(live, day))
 
 
 def tag_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Independent payment-method flags per journal row: mobile, cash, card, foreign."""
-    return journal.tag_methods(Books(spark, folder).journal)
+    return Books(spark, folder).journal_rows(journal.tag_methods)
 
 
 def tag_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flags for change rows and for rows that count as a customer transaction."""
-    return journal.tag_sale_rows(Books(spark, folder).journal)
+    return Books(spark, folder).journal_rows(journal.tag_sale_rows)
 
 
 def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,14 +186,28 @@ def product_units(
     spark: SparkSession, folder: str, start: str = YEAR_START, end: str = YEAR_END
 ) -> DataFrame:
     """Units per shop and parsed item name over a date range, with no catalogue check."""
-    return items.product_units(Books(spark, folder).items, start, end)
+    live = Books(spark, folder).live_rows(
+        lambda rows: journal.journal_range(rows, start, end).select("row_id", "store_id", "sale_date", "details")
+    )
+    return items.product_units(items.explode_items(live), start, end)
+
+
+def weekly_product_units(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Units per shop and item name on ``as_of`` and the seven days before."""
+    week = dt.date.fromisoformat(as_of) - dt.timedelta(7)
+    return product_units(spark, folder, week.isoformat(), as_of)
+
+
+def item_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and item name: units sold beside the units that the till counts."""
+    return items.item_count_audit(Books(spark, folder).live)
 
 
 def product_ranking(
     spark: SparkSession, folder: str, start: str = YEAR_START, end: str = YEAR_END
 ) -> DataFrame:
     """Best sellers per shop over a date range: rank 1 has most units, ties by name."""
-    return items.product_ranking(items.product_units(Books(spark, folder).items, start, end))
+    return items.product_ranking(product_units(spark, folder, start, end))
 
 
 def match_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +218,7 @@ def match_items(spark: SparkSession, folder: str) -> DataFrame:
 def component_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Caps used up by new bottles sold, credited to each shop's cap SKU."""
     b = Books(spark, folder)
-    return items.component_usage(b.matched, b.caps)
+    return items.component_usage(b.product_units, b.caps)
 
 
 def sku_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +229,7 @@ def sku_units(spark: SparkSession, folder: str) -> DataFrame:
 def sku_units_with_caps(spark: SparkSession, folder: str) -> DataFrame:
     """All-time units per catalogue SKU with one cap added per new bottle sold."""
     b = Books(spark, folder)
-    return items.sku_units_with_caps(b.sku_units, items.component_usage(b.matched, b.caps))
+    return items.sku_units_with_caps(b.sku_units, items.component_usage(b.product_units, b.caps))
 
 
 def approx_product_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,6 +277,13 @@ def tank_level(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.tank_level(b.ledger, b.journal)
 
 
+def tank_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Litres in, litres out and book tank level per shop and day."""
+    b = Books(spark, folder)
+    moves = b.journal_rows(lambda rows: rows.select("row_id", "store_id", "sale_date", "litres", "status"))
+    return ledger.tank_level_history(b.ledger, moves)
+
+
 def profit_and_loss(
     spark: SparkSession, folder: str, start: str = YEAR_START, end: str = YEAR_END
 ) -> DataFrame:
@@ -321,32 +362,66 @@ def chain_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sales.chain_daily_totals(sales.daily_summary(b.live, b.rates))
 
 
+def exchange_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and month: takings at the rate of each sale against today's rate."""
+    b = Books(spark, folder)
+    return sales.exchange_effect(b.live, b.rates)
+
+
 # --- traffic -------------------------------------------------------------------------------
 
-def business_hours(spark: SparkSession, folder: str) -> DataFrame:
+def _open_hours(b: Books, start: str | None, end: str | None) -> DataFrame:
+    """Live rows in opening hours, of the full history or between two dates."""
+
+    def rowwise(live: DataFrame) -> DataFrame:
+        if start or end:
+            live = journal.journal_range(live, start or "0001-01-01", end or "9999-12-31")
+        return traffic.business_hours(live)
+
+    return b.live_rows(rowwise)
+
+
+def traffic_change(spark: SparkSession, folder: str, start: str = WEEK_START, end: str = AS_OF) -> DataFrame:
+    """Per shop, weekday and hour: traffic between two dates beside the equally long period before."""
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    before = first - (last - first) - dt.timedelta(1)
+    return traffic.traffic_change(_open_hours(Books(spark, folder), before.isoformat(), end), first, last)
+
+
+def business_hours(
+    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Live rows with a readable date and time in opening hours, with hour and Spanish weekday."""
-    return traffic.business_hours(Books(spark, folder).live)
+    return _open_hours(Books(spark, folder), start, end)
 
 
-def traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_counts(
+    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Journal rows per shop, weekday and opening hour."""
-    return traffic.traffic_counts(traffic.business_hours(Books(spark, folder).live))
+    return traffic.traffic_counts(_open_hours(Books(spark, folder), start, end))
 
 
-def traffic_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_heatmap(
+    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Dense weekday by hour grid of journal rows per shop."""
-    hours = traffic.business_hours(Books(spark, folder).live)
+    hours = _open_hours(Books(spark, folder), start, end)
     return traffic.traffic_heatmap(traffic.traffic_counts(hours))
 
 
-def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_traffic(
+    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Journal rows per shop and opening hour, every hour 9 to 21 present."""
-    return traffic.hourly_traffic(traffic.business_hours(Books(spark, folder).live))
+    return traffic.hourly_traffic(_open_hours(Books(spark, folder), start, end))
 
 
-def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+def peak_hours(
+    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Each shop's busiest and quietest opening hour with a 12-hour label."""
-    hourly = traffic.hourly_traffic(traffic.business_hours(Books(spark, folder).live))
+    hourly = traffic.hourly_traffic(_open_hours(Books(spark, folder), start, end))
     return traffic.peak_hours(hourly)
 
 
@@ -443,6 +518,12 @@ def apply_status_requests(spark: SparkSession, folder: str) -> DataFrame:
     return status.apply_status_requests(b.tables.status_requests, _requested_journal(b))
 
 
+def rejected_status_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Void and delivery requests that were turned down, with the rule they failed."""
+    b = Books(spark, folder)
+    return status.rejected_status_requests(b.tables.status_requests, _requested_journal(b))
+
+
 def upsert_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop, the new rate value and the settings row it replaces (NULL when appended)."""
     b = Books(spark, folder)

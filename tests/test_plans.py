@@ -31,3 +31,21 @@ def test_date_filter_and_pruning_reach_a_typed_scan(spark, tmp_path, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date," in text
     assert "ReadSchema: struct<row_id:bigint,sale_date:date,amount:decimal(18,4)>" in text
+
+
+@pytest.mark.parametrize("name, needle", [
+    ("pending_deliveries", "PENDIENTE"), ("voidable_sales", "2024-12-29"), ("journal_range", "2024-12-24"),
+    ("day_detail", "2024-12-31"), ("product_units", "2024-01-01"), ("product_ranking", "2024-01-01"),
+    ("weekly_product_units", "2024-12-24"), ("customer_backlog", "PENDIENTE"),
+])
+def test_rows_are_filtered_before_the_first_shuffle(spark, sf001, name, needle):
+    below = plan_text(getattr(reports, name)(spark, sf001)).rpartition("Exchange")[2]
+    condition = below.partition("- Filter")[2].partition("FileScan")[0]
+    assert needle in condition
+
+
+def test_item_units_are_summed_before_they_meet_the_catalogue(spark, sf001):
+    lines = plan_text(reports.sku_units(spark, sf001)).splitlines()
+    explode = next(i for i, line in enumerate(lines) if "Generate" in line)
+    above = [line for line in lines[:explode] if "Join" in line or "Aggregate" in line]
+    assert "Aggregate" in above[-1]

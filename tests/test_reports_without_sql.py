@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tankbooks.operators import forecast, items
+from tankbooks.plans import reports
 from tankbooks.sources.headers import resolve_headers
 
 
@@ -88,3 +89,11 @@ def test_resolve_headers_aliases(spark):
                                           "Fecha string, Hora string, Item string, Cantidad string, Costo_Bs string, Tasa_Cambio string")
     p = resolve_headers(purchases_raw, "supply_purchases").first()
     assert p["sku"] == "b20" and p["purchase_time"] == "09:00"
+
+
+def test_traffic_of_a_date_range_adds_up_to_the_rows_of_the_range(spark, sf001):
+    rows = reports.business_hours(spark, sf001).filter("to_date(ts) between '2024-03-01' and '2024-03-31'").count()
+    assert rows > 0
+    counts = reports.traffic_counts(spark, sf001, "2024-03-01", "2024-03-31")
+    hourly = reports.hourly_traffic(spark, sf001, "2024-03-01", "2024-03-31")
+    assert [df.agg({"n": "sum"}).first()[0] for df in (counts, hourly)] == [rows, rows]
