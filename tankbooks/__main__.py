@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tankbooks.plans import reports, streams
+from tankbooks.plans.books import TypedBooks
 
 
 def available() -> list[str]:
@@ -32,11 +33,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--typed", help="folder of typed tables written by ingest_all_job, read in place of the exports")
     parser.add_argument("--local", action="store_true", help="use a local session")
     args = parser.parse_args(argv)
     if args.report == "list":
         print("\n".join(available()))
         return 0
+    if args.typed and args.report.startswith("stream_"):
+        parser.error("streaming reports read exports only")
     if args.report not in available() or not args.folder or not args.output:
         parser.error("give a known report, a folder and an output path")
     if args.local:
@@ -46,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         spark = SparkSession.builder.appName(f"tankbooks-{args.report}").getOrCreate()
     fn = getattr(reports, args.report, None) or getattr(streams, args.report)
-    writer = fn(spark, args.folder).write.mode("overwrite")
+    source = TypedBooks(spark, args.typed, args.folder) if args.typed else args.folder
+    writer = fn(spark, source).write.mode("overwrite")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output)

@@ -105,7 +105,11 @@ def pending_deliveries(live: DataFrame) -> DataFrame:
 
 def voidable_sales(live: DataFrame, as_of: str | dt.date = "2024-12-31") -> DataFrame:
     """Live rows dated ``as_of`` or the two days before, or later; NULL dates never qualify."""
-    return live.filter(F.col("sale_date") >= F.date_sub(_as_date(as_of), 2)).select(
+    first = F.date_sub(_as_date(as_of), 2)
+    rows = live.filter(F.col("sale_date") >= first)
+    if "month" in live.columns:
+        rows = rows.filter(F.col("month") >= F.trunc(first, "month"))
+    return rows.select(
         "row_id", "store_id", "sale_date", "sale_time", "details", "amount", "method"
     )
 
@@ -131,7 +135,7 @@ def journal_range(
 
 def day_detail(live: DataFrame, day: str | dt.date = "2024-12-31") -> DataFrame:
     """One day's live lines as the daily screen lists them."""
-    return live.filter(F.col("sale_date") == _as_date(day)).select(
+    return journal_range(live, day, day).select(
         "row_id", "store_id", "sale_time", "seller", "details", "amount", "currency", "method"
     )
 

@@ -338,7 +338,12 @@ def post_purchases(entries: DataFrame, stocked: DataFrame, rates: DataFrame) ->
 
 
 def post_calibrations(entries: DataFrame, levels: DataFrame, rates: DataFrame) -> DataFrame:
-    """Calibration rows bringing the book level to each measured reading, in reading order.
+    """Calibration rows bringing the book level to each measured reading, in reading order."""
+    return compare_readings(entries, levels, rates).filter(F.col("litres") != 0)
+
+
+def compare_readings(entries: DataFrame, levels: DataFrame, rates: DataFrame) -> DataFrame:
+    """One ledger row for each measured reading, with the litres it corrects, 0 included.
 
     Each reading is compared with the shop's previous reading in the batch, the
     first with the book level.  The previous reading is found by numbering
@@ -363,7 +368,6 @@ def post_calibrations(entries: DataFrame, levels: DataFrame, rates: DataFrame) -
                 - F.coalesce(F.col("prev_measured"), F.col("book_level"), F.lit(0))
             ).cast(MONEY),
         )
-        .filter(F.col("delta") != 0)
     )
     concept = F.when(F.col("delta") > 0, F.lit(SURPLUS)).otherwise(F.lit(SHORTFALL))
     return _ledger_row(with_rate(compared, rates), F.col("delta"), F.lit(0), concept)

@@ -1,14 +1,13 @@
 """Write jobs: ingest exports into typed tables, post form batches, apply requests.
 
 Every job reads its inputs, computes with the operators, and writes once.
-Reruns are safe: ingests overwrite exactly the partitions they produce;
-posting jobs skip forms already posted (their id is stored with the posted
+Reruns are safe: an ingest replaces the exported rows of its shops and leaves
+posted ones; posting jobs skip forms already posted (their id is stored with the posted
 row); status and settings jobs write a new snapshot beside their input.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,13 @@ from tankbooks.operators import ledger as led
 from tankbooks.operators import posting, purchases, status
 from tankbooks.sources.readers import read_export, read_table
 from tankbooks.sources.writers import (
+    JOURNAL_LAYOUT,
+    LEDGER_LAYOUT,
+    POSTED,
+    PURCHASES_LAYOUT,
     append_with_new_ids,
+    existing_table,
+    replace_exported,
     rows_in_touched_partitions,
     write_snapshot,
     write_table,
@@ -38,7 +43,7 @@ def ingest_journal_job(
     """
     raw = read_export(spark, source, "journal", fmt, store_id)
     typed = jr.ingest_journal(raw).withColumn("month", _month("sale_date"))
-    write_table(typed, table, ["store_id", "month"], cluster_by=["row_id"])
+    replace_exported(typed, table, JOURNAL_LAYOUT)
 
 
 def ingest_tank_ledger_job(
@@ -46,9 +51,7 @@ def ingest_tank_ledger_job(
 ) -> None:
     """Export → typed tank ledger, partitioned by store and month."""
     typed = led.ingest_tank_ledger(read_export(spark, source, "tank_ledger", fmt, store_id))
-    write_table(
-        typed.withColumn("month", _month("entry_date")), table, ["store_id", "month"], cluster_by=["row_id"]
-    )
+    replace_exported(typed.withColumn("month", _month("entry_date")), table, LEDGER_LAYOUT)
 
 
 def ingest_supply_purchases_job(
@@ -64,14 +67,14 @@ def ingest_supply_purchases_job(
     typed = purchases.ingest_supply_purchases(
         read_export(spark, source, "supply_purchases", fmt, store_id), rates
     )
-    write_table(typed, table, ["store_id"], cluster_by=["row_id"])
+    replace_exported(typed, table, PURCHASES_LAYOUT)
 
 
 def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
     """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
 
     Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
-    ``supply_purchases``, ``catalog`` and ``rates`` partitioned by shop.  Reports
+    ``supply_purchases`` and ``catalog`` partitioned by shop, and ``rates``.  Reports
     then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
     parsed and de-duplicated once, and date-ranged reports prune months.
     """
@@ -81,13 +84,13 @@ def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
     raw = {n: read_table(spark, exports, n) for n in
            ("journal", "tank_ledger", "supply_purchases", "catalog", "shop_settings")}
     rates = cat_ops.current_rate(raw["shop_settings"])
-    write_table(rates, out("rates"), ["store_id"])
+    write_table(rates, out("rates"))
     journal = jr.ingest_journal(raw["journal"]).withColumn("month", _month("sale_date"))
-    write_table(journal, out("journal"), ["store_id", "month"], cluster_by=["row_id"])
+    replace_exported(journal, out("journal"), JOURNAL_LAYOUT)
     ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))
-    write_table(ledger, out("tank_ledger"), ["store_id", "month"], cluster_by=["row_id"])
+    replace_exported(ledger, out("tank_ledger"), LEDGER_LAYOUT)
     bought = purchases.ingest_supply_purchases(raw["supply_purchases"], rates)
-    write_table(bought, out("supply_purchases"), ["store_id"], cluster_by=["row_id"])
+    replace_exported(bought, out("supply_purchases"), PURCHASES_LAYOUT)
     write_table(cat_ops.ingest_catalog(raw["catalog"]), out("catalog"), ["store_id"])
 
 
@@ -109,16 +112,6 @@ def _conform(rows: DataFrame, table: DataFrame | None) -> DataFrame:
     )
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, with the columns of all its files (posted rows add ids), or None."""
-    try:
-        return spark.read.option("mergeSchema", True).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def post_tickets_job(
     spark: SparkSession,
     tickets: DataFrame,
@@ -139,12 +132,12 @@ def post_tickets_job(
     """
     facts = posting.ticket_facts(tickets, lines, catalog)
     errors = posting.validate_tickets(tickets, facts).filter(F.col("error").isNotNull())
-    held = _existing(spark, quarantine)
+    held = existing_table(spark, quarantine)
     if held is not None:
         errors = errors.join(held.select("ticket_id"), "ticket_id", "left_anti")
     errors.write.mode("append").parquet(quarantine)
     posted = posting.post_tickets(tickets, lines, catalog, rates)
-    journal = _existing(spark, journal_table)
+    journal = existing_table(spark, journal_table)
     if journal is not None and "ticket_id" in journal.columns:
         touched = rows_in_touched_partitions(
             journal, posted.withColumn("month", _month("sale_date")), ["store_id", "month"]
@@ -154,25 +147,24 @@ def post_tickets_job(
     base = journal if journal is not None else posted.select(F.lit(0).cast("bigint").alias("row_id"))
     rows = append_with_new_ids(
         _conform(posted, journal), base, "row_id", F.col("ticket_id") * 4 + F.col("line_no")
-    ).withColumn("month", _month("sale_date"))
-    write_table(rows, journal_table, ["store_id", "month"], mode="append", cluster_by=["row_id"])
+    ).withColumns({"month": _month("sale_date"), "origin": F.lit(POSTED)})
+    write_table(rows, journal_table, JOURNAL_LAYOUT, mode="append", cluster_by=["row_id"])
 
 
 def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) -> None:
     """Append posted ledger (or purchase) rows, keyed by ``entry_id``, skipping ones already posted."""
-    table = _existing(spark, ledger_table)
+    table = existing_table(spark, ledger_table)
     purchase = "purchase_date" in rows.columns
     date_col = "purchase_date" if purchase else "entry_date"
-    parts = ["store_id"] if purchase else ["store_id", "month"]
+    parts = PURCHASES_LAYOUT if purchase else LEDGER_LAYOUT
+    rows = rows.withColumn("origin", F.lit(POSTED))
     if purchase:
         paid_at = F.when(F.col("rate") == 0, 1.0).otherwise(F.col("rate").cast("double"))
         rows = rows.withColumn("cost_usd", F.col("cost_ves").cast("double") / paid_at)
     else:
         rows = rows.withColumn("month", _month(date_col))
     if table is not None and "entry_id" in table.columns:
-        touched = rows_in_touched_partitions(
-            table, rows, parts
-        )
+        touched = rows_in_touched_partitions(table, rows, parts)
         done = touched.filter(F.col("entry_id").isNotNull()).select("entry_id").distinct()
         rows = rows.join(done, "entry_id", "left_anti")
     base = table if table is not None else rows.select(F.lit(0).cast("bigint").alias("row_id"))
@@ -180,6 +172,24 @@ def post_ledger_job(spark: SparkSession, rows: DataFrame, ledger_table: str) ->
     write_table(out, ledger_table, parts, mode="append", cluster_by=["row_id"])
 
 
+def post_calibrations_job(
+    spark: SparkSession, entries: DataFrame, rates: DataFrame, journal_table: str, ledger_table: str, readings: str
+) -> None:
+    """Bring the book tank level to the readings in ``entries``, each of them once.
+
+    Every reading is first kept in the table ``readings`` with the litres it corrects,
+    0 included: a reading that needed no ledger row is then known on a rerun too, and is
+    not compared with a level that has moved since.  Corrections missing in the ledger
+    are appended from there, so a run that stopped in between is completed by the next.
+    """
+    known = existing_table(spark, readings)
+    if known is not None:
+        entries = entries.join(known.select("entry_id"), "entry_id", "left_anti")
+    levels = led.tank_level(existing_table(spark, ledger_table), existing_table(spark, journal_table))
+    posting.compare_readings(entries, levels, rates).write.mode("append").parquet(readings)
+    post_ledger_job(spark, spark.read.parquet(readings).filter("litres <> 0"), ledger_table)
+
+
 def apply_status_requests_job(
     spark: SparkSession,
     requests: DataFrame,
@@ -196,7 +206,7 @@ def apply_status_requests_job(
     ).write.mode("errorifexists").parquet(rejected)
     changes = status.apply_status_requests(requests, typed)
     write_snapshot(
-        status.apply_to_journal(journal, changes), snapshot, journal_table, ["store_id", "month"], ["row_id"]
+        status.apply_to_journal(journal, changes), snapshot, journal_table, JOURNAL_LAYOUT, ["row_id"]
     )
 
 

@@ -121,3 +121,10 @@ def resolve_headers(raw: DataFrame, table: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast("string").alias(name))
     return raw.select(*cols)
+
+
+def canonical_cells(raw: DataFrame, table: str) -> DataFrame:
+    """``sheet, store_id, row_id, cells``: every row's text cells by canonical column name."""
+    names = [name for name in RAW[table].names if name not in ("row_id", "store_id")]
+    cells = F.create_map(*[part for name in names for part in (F.lit(name), F.col(name))])
+    return resolve_headers(raw, table).select(F.lit(table).alias("sheet"), "store_id", "row_id", cells.alias("cells"))

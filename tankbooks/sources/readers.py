@@ -12,10 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tankbooks.sources.headers import resolve_headers
 from tankbooks.sources.schemas import FORM_ENTRIES, RAW, TICKET_LINES, TICKETS
 
+# Row ids set aside for one shop; they also hold the ids of a file read in 512 parts.
+SHOP_IDS = 2**42
+
 FORM_SCHEMAS = {"tickets": TICKETS, "ticket_lines": TICKET_LINES, "form_entries": FORM_ENTRIES}
 
 
@@ -38,6 +42,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def _json_columns(spark: SparkSession, path: str) -> StructType:
+    """Text columns for the keys of a JSON-lines export, in the order its fullest line has them.
+
+    Schema inference would sort them by name, and some columns are known by position only.
+    """
+    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
+    found = keys.agg(
+        F.max_by("keys", F.size("keys")).alias("fullest"), F.flatten(F.collect_set("keys")).alias("others")
+    ).first()
+    return StructType([StructField(k, StringType()) for k in dict.fromkeys([*(found.fullest or []), *found.others])])
+
+
 def read_export(
     spark: SparkSession, path: str, table: str, fmt: str = "csv", store_id: int | None = None
 ) -> DataFrame:
@@ -45,9 +61,10 @@ def read_export(
 
     No type inference.  Headers are resolved by :func:`resolve_headers`.  When the
     export has no ``row_id``, the sheet position is taken from the read order with
-    ``monotonically_increasing_id``: it is increasing in file order (a split file
-    keeps its order across partitions), which is all the row-order rules need.
-    A one-shop export without a ``store_id`` column gets ``store_id``.
+    ``monotonically_increasing_id``, which increases along a file.  Several files are
+    read in no fixed order, so they need a ``row_id`` column; without it they are
+    refused.  A one-shop export without a ``store_id`` column gets ``store_id``, and its
+    new row ids start at ``store_id * SHOP_IDS``, so shops never share one.
     """
     if fmt == "csv":
         raw = (
@@ -58,7 +75,7 @@ def read_export(
             .csv(path)
         )
     elif fmt == "json":
-        raw = spark.read.option("primitivesAsString", True).json(path)
+        raw = spark.read.schema(_json_columns(spark, path)).json(path)
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:
@@ -67,7 +84,9 @@ def read_export(
     if "store_id" not in raw.columns and store_id is not None:
         out = out.withColumn("store_id", F.lit(store_id).cast("bigint"))
     if "row_id" not in raw.columns:
-        out = out.withColumn("row_id", F.monotonically_increasing_id() + 1)
+        if len(raw.inputFiles()) > 1:
+            raise ValueError(f"{path} has several files and no row_id column to order their rows")
+        out = out.withColumn("row_id", F.monotonically_increasing_id() + 1 + (store_id or 0) * SHOP_IDS)
     return out
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tankbooks.operators import catalog
 from tankbooks.plans import jobs
 from tankbooks.operators.journal import JOURNAL_COLUMNS
-from tankbooks.sources.schemas import TICKET_LINES, TICKETS
-from tankbooks.sources.writers import write_table
+from tankbooks.sources.readers import read_export
+from tankbooks.sources.schemas import RAW, TICKET_LINES, TICKETS
+from tankbooks.sources.writers import JOURNAL_LAYOUT, PURCHASES_LAYOUT, replace_exported, write_table
 
 GOLDEN = os.path.join(os.path.dirname(__file__), "golden")
 
@@ -27,7 +28,7 @@ def test_ingest_rerun_replaces_partitions(spark, tmp_path):
     assert set(again.columns) >= {"store_id", "month", "row_id", "amount"}
 
 
-def test_post_tickets_rerun_appends_nothing_twice(spark, tmp_path):
+def ticket_batch(spark):
     # A made-up one-shop catalogue and two tickets, one of them invalid.
     cat = spark.createDataFrame(
         [(1, "Tapa", "T01", Decimal("7.5"), Decimal(0), 1, True)],
@@ -42,6 +43,11 @@ def test_post_tickets_rerun_appends_nothing_twice(spark, tmp_path):
         TICKETS,
     )
     lines = spark.createDataFrame([(1, "Tapa", 2, 0), (2, "Tapa", 2, 0)], TICKET_LINES)
+    return cat, rates, tickets, lines
+
+
+def test_post_tickets_rerun_appends_nothing_twice(spark, tmp_path):
+    cat, rates, tickets, lines = ticket_batch(spark)
     table, quarantine = str(tmp_path / "journal"), str(tmp_path / "quarantine")
     jobs.ingest_journal_job(spark, os.path.join(GOLDEN, "sales.csv"), table, "csv", store_id=1)
     for _ in range(2):
@@ -89,16 +95,18 @@ def test_rows_posted_after_a_status_snapshot_join_the_journal(spark, tmp_path):
         [(1, 7, dt.date(2024, 12, 30)), (2, 7, dt.date(2024, 12, 31))], "row_id long, store_id long, sale_date date"
     )
     typed = {f: F.lit(None).cast("string") for f in JOURNAL_COLUMNS if f not in journal.columns}
-    journal = journal.withColumns(typed | {"status": F.lit("Activa"), "month": F.trunc("sale_date", "month")})
+    journal = journal.withColumns(
+        typed | {"status": F.lit("Activa"), "month": F.trunc("sale_date", "month"), "origin": F.lit("export")}
+    )
     table, snapshot = str(tmp_path / "journal"), str(tmp_path / "snapshot")
-    write_table(journal, table, ["store_id", "month"], cluster_by=["row_id"])
+    write_table(journal, table, JOURNAL_LAYOUT, cluster_by=["row_id"])
     requests = spark.createDataFrame(
         [(1, 7, 2, "void", "error", dt.datetime(2024, 12, 31, 20))],
         "request_id long, store_id long, row_id long, kind string, reason string, requested_at timestamp",
     )
     jobs.apply_status_requests_job(spark, requests, table, snapshot, str(tmp_path / "rejected"))
     later = journal.limit(1).withColumn("row_id", F.lit(3).cast("long"))
-    write_table(later, snapshot, ["store_id", "month"], mode="append", cluster_by=["row_id"])
+    write_table(later, snapshot, JOURNAL_LAYOUT, mode="append", cluster_by=["row_id"])
     assert sorted(r["row_id"] for r in spark.read.parquet(snapshot).collect()) == [1, 2, 3]
 
 
@@ -107,7 +115,7 @@ def test_posted_purchases_join_the_ingested_ones(spark, tmp_path):
     table = str(tmp_path / "purchases")
     schema = "row_id long, store_id long, purchase_date date, sku string, qty long, cost_ves decimal(18,4), rate decimal(18,4), cost_usd double"
     day = dt.date(2024, 12, 30)
-    write_table(spark.createDataFrame([(1, 7, day, "T1", 2, Decimal(100), Decimal(50), 2.0)], schema), table, ["store_id"])
+    replace_exported(spark.createDataFrame([(1, 7, day, "T1", 2, Decimal(100), Decimal(50), 2.0)], schema), table, PURCHASES_LAYOUT)
     posted = spark.createDataFrame(
         [(5, 7, day, "09:00", "T1", 4, Decimal(400), 40.0)],
         "entry_id long, store_id long, purchase_date date, purchase_time string, sku string, qty long, cost_ves decimal(18,4), rate double",
@@ -116,3 +124,77 @@ def test_posted_purchases_join_the_ingested_ones(spark, tmp_path):
         jobs.post_ledger_job(spark, posted, table)
     rows = spark.read.option("mergeSchema", True).parquet(table).orderBy("row_id").collect()
     assert [(r["row_id"], r["cost_usd"]) for r in rows] == [(1, 2.0), (2, 10.0)]
+
+
+def journal_export(spark, path, dates):
+    """A made-up journal export of shop 1, one sale for each date."""
+    columns = RAW["journal"].names
+    rows = [
+        {"row_id": i, "store_id": 1, "sale_date": day, "sale_time": "10:00:00", "amount": "5", "status": "Activa"}
+        for i, day in enumerate(dates, 1)
+    ]
+    spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], RAW["journal"]).write.parquet(path)
+    return path
+
+
+def test_a_day_of_jobs_keeps_every_row_once(spark, tmp_path):
+    cat, rates, tickets, lines = ticket_batch(spark)
+    table, snapshot, bad = (str(tmp_path / name) for name in ("journal", "snapshot", "quarantine"))
+    export = journal_export(spark, str(tmp_path / "e1"), ["2024-03-05", "2024-04-05", "n/d"])
+    jobs.ingest_journal_job(spark, export, table, "parquet")
+    jobs.post_tickets_job(spark, tickets, lines, cat, rates, table, bad)
+    requests = spark.createDataFrame(
+        [(1, 1, 2, "void", "error", dt.datetime(2024, 4, 6, 20))],
+        "request_id long, store_id long, row_id long, kind string, reason string, requested_at timestamp",
+    )
+    jobs.apply_status_requests_job(spark, requests, table, snapshot, str(tmp_path / "rejected"))
+    jobs.post_tickets_job(spark, tickets, lines, cat, rates, snapshot, bad)
+    assert sorted(r["row_id"] for r in spark.read.parquet(snapshot).collect()) == [1, 2, 3, 4]
+
+    # The corrected export moves sale 1 out of March and dates sale 3: both old places are then empty.
+    corrected = journal_export(spark, str(tmp_path / "e2"), ["2024-04-04", "2024-04-05", "2024-05-02"])
+    for _ in range(2):
+        jobs.ingest_journal_job(spark, corrected, snapshot, "parquet")
+    rows = spark.read.option("mergeSchema", True).parquet(snapshot).orderBy("row_id").collect()
+    assert [(r["row_id"], str(r["sale_date"])) for r in rows] == [
+        (1, "2024-04-04"), (2, "2024-04-05"), (3, "2024-05-02"), (4, "2024-05-01"),
+    ]
+    assert [r["ticket_id"] for r in rows] == [None, None, None, 1]
+
+
+def test_a_reading_is_posted_once_even_if_it_needed_no_row(spark, tmp_path):
+    # Made-up shop: 3,750 litres delivered; the tank is read at 3,750, then at 3,700.
+    ledger, sales, readings = (str(tmp_path / name) for name in ("ledger", "journal", "readings"))
+    delivered = spark.createDataFrame([(1, 1, "2024-05-01", "08:00:00", "3750", "100", "Cisterna", "50")],
+                                      "row_id long, store_id long, entry_date string, entry_time string, litres string, cost_ves string, concept string, rate string")
+    delivered.write.parquet(str(tmp_path / "export"))
+    jobs.ingest_tank_ledger_job(spark, str(tmp_path / "export"), ledger, "parquet")
+    jobs.ingest_journal_job(spark, journal_export(spark, str(tmp_path / "e"), ["2024-05-01"]), sales, "parquet")
+    at = dt.datetime(2024, 5, 1, 9)
+    entries = spark.createDataFrame(
+        [(1, 1, at, "reading", Decimal(3750)), (2, 1, at + dt.timedelta(hours=1), "reading", Decimal(3700))],
+        "entry_id long, store_id long, ts timestamp_ntz, kind string, measured decimal(18,4)",
+    )
+    rates = spark.createDataFrame([(1, 50.0)], "store_id long, rate double")
+    for _ in range(2):
+        jobs.post_calibrations_job(spark, entries, rates, sales, ledger, readings)
+    assert [float(r["litres"]) for r in spark.read.parquet(ledger).orderBy("row_id").collect()] == [3750.0, -50.0]
+
+
+def test_exports_without_row_ids(spark, tmp_path):
+    # Made-up old export: the rate, reference and status columns have headers that say nothing.
+    header = "Fecha,Hora,Vendedor,Detalles_Compra,Monto,Moneda,x,Metodo_Pago,c,Total_Litros,a"
+    row = "2024-05-01,09:00,Ana,1x Tapa,5,Bs,50,Efectivo,77,0,Activa"
+    (tmp_path / "one.json").write_text(
+        "{" + ", ".join(f'"{k}": "{v}"' for k, v in zip(header.split(","), row.split(","), strict=True)) + "}"
+    )
+    read = read_export(spark, str(tmp_path / "one.json"), "journal", "json", store_id=2).first()
+    assert (read["rate"], read["reference"], read["status"]) == ("50", "77", "Activa")
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    for name in ("a", "b"):
+        (folder / f"{name}.csv").write_text(f"{header}\n{row}\n")
+    one, other = (read_export(spark, str(folder / "a.csv"), "journal", store_id=shop).first()["row_id"] for shop in (1, 2))
+    assert one != other
+    with pytest.raises(ValueError, match="row_id"):
+        read_export(spark, str(folder), "journal", store_id=1)

@@ -3,8 +3,9 @@
 import pytest
 
 from tankbooks.operators import items, journal, ledger, sales
-from tankbooks.plans import jobs
+from tankbooks.plans import jobs, reports
 from tankbooks.plans.books import Books, TypedBooks
+from tankbooks.sources.schemas import RAW
 from tests.compare import spark_rows
 
 
@@ -36,3 +37,21 @@ def test_ranged_report_prunes_months(both):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert "2024-12-01" in plan
+
+
+def test_reports_take_typed_tables(both):
+    raw, typed = both
+    spark = raw.spark
+    for report in (reports.day_detail, reports.voidable_sales, reports.profit_and_loss, reports.stock_board):
+        assert same(report(spark, raw.folder), report(spark, typed))
+    for report in (reports.day_detail, reports.voidable_sales):
+        plan = report(spark, typed)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_headers_of_all_sheets_resolve(both):
+    raw, _ = both
+    found = reports.resolve_headers(raw.spark, raw.folder)
+    counts = {r["sheet"]: r["count"] for r in found.groupBy("sheet").count().collect()}
+    assert counts == {name: getattr(raw.tables, name).count() for name in RAW}
+    assert found.where("sheet = 'catalog'").first()["cells"]["name"]
