@@ -8,6 +8,9 @@ Burrows-Wheeler transform, keeps the suffix-array samples at the ends of its run
 and streams through the text with them: within a run, the longest match of a byte
 follows from that of the byte before, so only the runs' ends are ever compared.
 Matches of the window's length or more mark the repeats.
+
+A common line can have more such segments than one index should hold.  The windows of
+its anchor are then dealt by their own hashes, and all but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from tankbooks.llm import postings
 from tankbooks.llm.textarrays import covered, mixed, raw, rolling, slices
 
 GRAM = 40  #: bytes of an anchor; long enough that texts rarely share one by chance
-AT_ONCE = 2_000_000  #: bytes of text that one index is built over
+AT_ONCE = 2_000_000  #: bytes of text that one index is built over, and most bytes of one anchor in it
 PART = 64  #: most windows in a segment
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 SEGMENT = {"anchor": np.uint32, "text": np.uint64, "doc": np.int64, "at": np.int32, "windows": np.uint8}
 SPAN = {"doc": np.int64, "at": np.int32, "windows": np.uint8, "anchor": np.uint32}
+WINDOW = {"window_hash": np.uint64, "window_doc": np.int64, "window_at": np.int32}
+COMMON = np.uint32(2)  #: instead of an anchor with more than AT_ONCE bytes; the others are odd
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -141,6 +146,29 @@ def repeated_starts(symbols: np.ndarray, left: np.ndarray, window: int) -> np.nd
     return np.flatnonzero(earliest[top] < np.arange(len(symbols)))
 
 
+def hashed_windows(texts: list[bytes], doc: np.ndarray, at: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """Hash and place of every window of texts that start at the given places; no hash is 0."""
+    data, offsets = raw(pa.array(texts, pa.large_binary()))
+    hashes = rolling(BYTES[data], window)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(hashes)]
+    start = np.arange(len(hashes))
+    inside = start + window <= offsets[text + 1]
+    text, start = text[inside], start[inside]
+    place = at[text] + start - offsets[text]
+    return {"window_hash": hashes[inside] | np.uint64(1), "window_doc": doc[text], "window_at": place.astype(np.int32)}
+
+
+def later_windows(windows: dict[str, np.ndarray]) -> np.ndarray:
+    """Which windows have the hash of one at an earlier place."""
+    order = np.lexsort([windows[name] for name in reversed(WINDOW)])
+    value, doc, at = (windows[name][order] for name in WINDOW)
+    opens = np.concatenate([[True], value[1:] != value[:-1]])[: len(order)]
+    first = np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
+    later = np.empty(len(order), bool)
+    later[order] = (doc != doc[first]) | (at != at[first])
+    return later
+
+
 def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     """``document, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
@@ -190,6 +218,8 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         group = np.cumsum(new_anchor) - 1
         shared = (np.bincount(group, new) > 1)[group] if len(group) else new
         asked = new & (shared | (found["anchor"] & np.uint32(1) == 1))
+        size = np.bincount(group, asked * (found["windows"] + np.float64(window - 1)))
+        anchor = np.where(size[group] > AT_ONCE, COMMON, anchor)
         send = later | asked
         return to_documents(
             {
@@ -201,7 +231,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     def fetch(texts: pa.Table, spans: pa.Table) -> pa.Table:
         asked = postings.unpacked(spans, SPAN)
         asked = {name: values[asked["anchor"] > 0] for name, values in asked.items()}
-        parts = []
+        parts, windows = [], []
         texts = postings.with_text(texts)
         ids = texts.column("place_id").to_pylist()
         data, offsets = raw(texts.column("text").combine_chunks())
@@ -211,6 +241,11 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
             whole = data.tobytes()
             size = asked["windows"].astype(np.int64) + window - 1
             text = [whole[a:b] for a, b in zip(start.tolist(), (start + size).tolist(), strict=True)]
+            common = asked["anchor"] == COMMON
+            windows = deal_windows(asked, text, np.flatnonzero(common))
+            asked = {name: values[~common] for name, values in asked.items()}
+            text = [text[i] for i in np.flatnonzero(~common)]
+        if len(asked["doc"]):
             spread = mixed(asked["anchor"].astype(np.uint64))
             bucket = postings.bucket_of(spread, buckets)
             order = np.argsort(bucket, kind="stable")
@@ -218,17 +253,36 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
             for part in np.split(order, cuts):
                 places = (asked[name][part].tolist() for name in ("doc", "at", "anchor"))
                 parts.append((int(bucket[part[0]]), *places, [text[i] for i in part]))
-        return pa.table(
+        segments_of = pa.table(
             [pa.array(column, kind) for column, kind in zip(zip(*parts, strict=True) if parts else [[]] * 5, FETCHED.types, strict=True)],
             schema=FETCHED,
         )
+        return pa.concat_tables([segments_of, _table(windows, WINDOW)], promote_options="default")
+
+    def deal_windows(asked: dict[str, np.ndarray], text: list[bytes], chosen: np.ndarray) -> list[pa.RecordBatch]:
+        """Windows of common anchors by their hashes.  Those that repeat others of this task are
+        known repeats (hash 0) and stay with their documents, so no hash gathers many places."""
+        parts = []
+        step = max(AT_ONCE // (PART + window), 1)
+        for low in range(0, len(chosen), step):
+            part = chosen[low : low + step]
+            found = hashed_windows([text[i] for i in part], asked["doc"][part], asked["at"][part], window)
+            later = later_windows(found)
+            bucket = np.where(later, postings.id_bucket(found["window_doc"], buckets), postings.bucket_of(found["window_hash"], buckets))
+            found["window_hash"][later] = 0
+            parts += postings.packed(bucket, found)
+        return parts
 
     def index(table: pa.Table) -> pa.Table:
-        """Index the segments in groups of whole anchors, one group after the other."""
+        """Index the segments in groups of whole anchors, one group after the other, and compare
+        the windows of common anchors."""
+        windows = postings.unpacked(table.select(list(WINDOW)).drop_null(), WINDOW)
+        later = later_windows(windows) | (windows["window_hash"] == 0)
         table = pa.table({name: table.column(name).combine_chunks().flatten() for name in ("doc", "at", "anchor", "text")})
         groups = 1 + table.column("text").nbytes // AT_ONCE
         group = mixed(np.asarray(table.column("anchor")).astype(np.uint64)) % np.uint64(groups)
-        found = [repeats_of(table.filter(pa.array(group == i))) for i in range(groups)]
+        found = [repeats_of(table.filter(pa.array(group == i))) for i in np.unique(group)]
+        found.append(single_windows(windows["window_doc"][later], windows["window_at"][later]))
         return to_documents({name: np.concatenate([part[name] for part in found]) for name in SPAN})
 
     def repeats_of(table: pa.Table) -> dict[str, np.ndarray]:
@@ -247,10 +301,10 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         starts = repeated_starts(symbols[:-8], ends[which] - np.arange(len(which)), window)
         text = which[starts]
         place = at[text] + starts - (ends - size)[text]
-        return {
-            "doc": doc[text], "at": place.astype(np.int32), "windows": np.ones(len(text), np.uint8),
-            "anchor": np.zeros(len(text), np.uint32),
-        }
+        return single_windows(doc[text], place.astype(np.int32))
+
+    def single_windows(doc: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+        return {"doc": doc, "at": at, "windows": np.ones(len(doc), np.uint8), "anchor": np.zeros(len(doc), np.uint32)}
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         gone = postings.unpacked(spans, SPAN)
@@ -292,7 +346,7 @@ def mark_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     )
     repeats = (
         texts.cogroup(found.groupBy("bucket"))
-        .applyInArrow(fetch, "bucket int, doc array<long>, at array<int>, anchor array<long>, text array<binary>")
+        .applyInArrow(fetch, "bucket int, doc array<long>, at array<int>, anchor array<long>, text array<binary>, " + ", ".join(f"{name} binary" for name in WINDOW))
         .groupBy("bucket").applyInArrow(index, postings.schema(SPAN))
     )
     shape = rows.schema["document"].dataType.simpleString()

@@ -71,6 +71,26 @@ def test_repeated_bytes_are_cut(docs):
     assert [found[i] for i in range(len(TEXTS))] == [bytes(data) for data in expected]
 
 
+def test_a_common_passage_is_spread(spark, monkeypatch):
+    """Many surroundings of one passage never meet in one index, and all its repeats are found."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    passage = "".join(rng.choices(letters, k=130))
+    texts = ["".join(rng.choices(letters, k=200)) + passage + "".join(rng.choices(letters, k=200)) for _ in range(300)]
+    whole = runindex.repeated_starts
+
+    def bounded(symbols, left, window):
+        assert len(symbols) < 20_000
+        return whole(symbols, left, window)
+
+    monkeypatch.setattr(runindex, "AT_ONCE", 5_000)
+    monkeypatch.setattr(runindex, "repeated_starts", bounded)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["document"]["doc_id"]: bytes(row["kept"]) for row in runindex.mark_repeats(rows).collect()}
+    expected = without_repeats([text.encode() for text in texts], 100)
+    assert [found[i] for i in range(len(texts))] == [bytes(data) for data in expected]
+
+
 def test_similar_groups(docs):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = []
