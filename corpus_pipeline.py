@@ -31,9 +31,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut runs of 20 words that occur earlier; a document with nothing else goes."""
+    """Cut runs of 20 words that occur earlier, and keep the lines and indentation of the rest.
+
+    A document with nothing else goes.
+    """
     marked = anchors.mark_repeats(docs).where("n_removed < n_words or n_words = 0")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
+    text = F.when(F.col("n_removed") > 0, F.col("rest")).otherwise(F.col("document.text"))
     changed = marked.select("document.*", text.alias("new_text"))
     return changed.withColumns({"text": F.col("new_text"), "n_chars": F.char_length("new_text").cast("long")}).select(docs.columns)
 

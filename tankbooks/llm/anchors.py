@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tankbooks.llm import postings
-from tankbooks.llm.textarrays import covered, raw, rolling, slices, split_words, word_hashes
+from tankbooks.llm.textarrays import Words, covered, raw, rolling, slices, split_words, word_hashes
 
 OTHER_BASE = 0xD6E8FEB86659FD93
 PROBE = {"hash": np.uint32, "doc": np.int64, "at": np.int32}
@@ -63,13 +63,26 @@ def _by_document(table: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(ids.tolist(), np.split(at, starts[1:]), strict=False))
 
 
+def _without(data: np.ndarray, offsets: np.ndarray, words: Words, dropped: np.ndarray) -> pa.Array:
+    """The texts without runs of dropped words; all white space around the runs stays."""
+    opens, closes = dropped.copy(), dropped.copy()
+    opens[1:] &= ~dropped[:-1]
+    closes[:-1] &= ~dropped[1:]
+    edges = words.first[(words.first > 0) & (words.first < len(dropped))]
+    opens[edges], closes[edges - 1] = dropped[edges], dropped[edges - 1]
+    stay = ~covered(len(data), words.start[opens], words.end[closes])
+    ends = np.concatenate([[0], np.cumsum(stay)])[offsets].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[stay])]).cast(pa.binary()).cast(pa.string())
+
+
 def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``document, n_words, n_removed, kept`` for every row of ``docs``.
+    """``document, n_words, n_removed, kept, rest`` for every row of ``docs``.
 
     A word is removed if a run of ``window`` words that covers it also starts earlier:
     in a document with a smaller ``doc_id``, or earlier in the same one.  Runs are
-    judged on the input.  ``kept`` is the rest, joined by single spaces; ``document``
-    is the whole row, so its other columns may have any names.
+    judged on the input.  ``kept`` has the other words, joined by single spaces; ``rest``
+    is the text as it was, without the removed words and the white space between them.
+    ``document`` is the whole row, so its other columns may have any names.
 
     A null text has no words.  Null counts as the smallest id, and rows that share an
     id are taken for copies of one document, which are not repeats of each other.
@@ -125,12 +138,14 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         found = _by_document(repeats)
         parts = []
         for batch in slices(postings.with_text(texts).to_batches()):
-            words = split_words(*raw(batch.column("text")))
+            data, offsets = raw(batch.column("text"))
+            words = split_words(data, offsets)
             ids = batch.column("place_id").to_pylist()
             removed, kept = [], []
             gone = [found[i] + first for i, first in zip(ids, words.first, strict=False) if i in found]
             start = np.concatenate(gone) if gone else np.empty(0, np.int64)
             dropped = covered(len(words.start), start, start + window)
+            rest = _without(data, offsets, words, dropped)
             data = words.data.tobytes()
             for low, high in zip(words.first, words.first[1:], strict=False):
                 stay = np.flatnonzero(~dropped[low:high]) + low
@@ -139,8 +154,8 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 kept.append(b" ".join([data[a:b] for a, b in spans]))
             parts.append(
                 pa.RecordBatch.from_arrays(
-                    [batch.column("document"), pa.array(np.diff(words.first)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                    ["document", "n_words", "n_removed", "kept"],
+                    [batch.column("document"), pa.array(np.diff(words.first)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), rest],
+                    ["document", "n_words", "n_removed", "kept", "rest"],
                 )
             )
         return pa.Table.from_batches(parts)
@@ -157,7 +172,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     shape = rows.schema["document"].dataType.simpleString()
     return texts.cogroup(repeats.groupBy("bucket")).applyInArrow(
-        remove, f"document {shape}, n_words long, n_removed long, kept string"
+        remove, f"document {shape}, n_words long, n_removed long, kept string, rest string"
     )
 
 

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tankbooks.llm import anchors, jaccard, language, merkle, mixing, pieces, runindex, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,6 +72,15 @@ def test_repeated_bytes_are_cut(docs):
     assert [found[i] for i in range(len(TEXTS))] == [bytes(data) for data in expected]
 
 
+def test_cut_texts_keep_their_lines(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    texts = [passage, f"def f(x):\n\treturn  x\n\n{passage}\n  é end\n", f"{passage} {passage}", f"\n{passage}\nlast", None, " \n"]
+    rows = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {row["doc_id"]: (row["text"], row["n_chars"]) for row in corpus_pipeline.cut_repeated_passages(spark, rows.coalesce(1), "").collect()}
+    cut = {0: passage, 1: "def f(x):\n\treturn  x\n\n\n  é end\n", 3: "\n\nlast", 4: None, 5: " \n"}
+    assert found == {i: (text, None if text is None else len(text)) for i, text in cut.items()}
+
+
 def test_a_common_passage_is_spread(spark, monkeypatch):
     """Many surroundings of one passage never meet in one index, and all its repeats are found."""
     rng = random.Random(5)
