@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tankbooks.llm import anchors, jaccard, language, mixing, pieces
 from tankbooks.llm.queries import model_file
+from tankbooks.llm.storage import broadcast_if_small
 from tankbooks.session import checkpoint_dir
 
 
@@ -25,9 +26,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are near-duplicates of each other, keep the one with the smallest id."""
-    others = jaccard.similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that are near-duplicates of each other, keep the one with the smallest id.
+
+    Rows are told apart by id and text, as ids may be missing or shared.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = jaccard.similar_groups(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = groups.groupBy(F.col("doc_id").alias("row")).agg(
+        F.bool_or(F.col("component_id") != F.col("doc_id")).alias("other"), F.count("*").alias("copies")
+    )
+    found = broadcast_if_small(rows.where("other or copies > 1"), 500_000)
+    named = docs.withColumn("row", row)
+    copied = named.join(found.where("not other"), "row", "left_semi").dropDuplicates(["row"])
+    return named.join(found, "row", "left_anti").unionByName(copied).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tankbooks.llm import postings
 from tankbooks.llm.components import components
@@ -225,9 +226,13 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
 
     Equal sets are one node throughout, so copies cost nothing but their row.  A row with a
     null ``doc_id`` is kept and links only to equal sets.  Other columns are ignored.
+
+    Where ids are shared or missing, ``doc_id`` may be a struct that tells the rows apart.
     """
     buckets = postings.bucket_count(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    kind = docs.schema["doc_id"].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "long"
+    texts = docs.select(F.col("doc_id").cast(kind).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -237,7 +242,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
                 ["doc_id", "n_shingles", "set_id", "coarse", "fine"],
             )
 
-    sets = materialised(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, coarse array<long>, fine array<long>"))
+    sets = materialised(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, coarse array<long>, fine array<long>"))
     frequent = frequent_cells(texts, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,6 +118,16 @@ def test_similar_groups(docs):
     assert [found[i] for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Also where rows are repeated, ids are missing, or two texts share an id."""
+    one, other, third = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    texts = [(5, one), (5, one), (6, one + " end"), (None, other), (None, other), (7, third), (7, "alone"), (8, third + " end"), (9, ""), (10, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()]
+    expected = [(5, one), (None, other), (7, third), (7, "alone"), (9, ""), (10, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_index_entries_of_similar_sets_meet():
     """Also where all values are frequent, so that only pairs are indexed."""
     import numpy as np
