@@ -32,17 +32,14 @@ FREQUENT = np.uint64(1 << 63)
 ENTRY = {"entry": np.uint32, "set": np.uint64}
 
 
-def size_levels() -> np.ndarray:
+def size_levels(similarity: int) -> np.ndarray:
     """Bounds of size levels such that similar sets are at most one level apart."""
-    bounds = [1]
+    bounds, similarity = [1], min(similarity, 75)
     while bounds[-1] < 1 << 40:
-        bounds.append(bounds[-1] * 4 // 3 + 1)
+        bounds.append(bounds[-1] * 100 // similarity + 1)
     return np.array(bounds)
 
 
-LEVELS = size_levels()
-
-
 def shingles(texts: pa.Array, width: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, rare ones first, and the offsets of the texts.
 
@@ -133,12 +130,13 @@ def entries(values: np.ndarray, first: np.ndarray, similarity: int) -> tuple[np.
     found, of = [values[single]], [text[single]]
     few = np.bincount(text, ~often, len(size)) < need
     few &= size > 0
-    level = np.searchsorted(LEVELS, size, side="right") - 1
+    levels = size_levels(similarity)
+    level = np.searchsorted(levels, size, side="right") - 1
     for above in (0, 1):
-        least = LEVELS[np.maximum(level + above - 1, 0)]
+        least = levels[np.maximum(level + above - 1, 0)]
         salt = mixed((level + above).astype(np.uint64) + np.uint64(1))
-        groups = np.maximum(least // 8, 1).astype(np.uint64)
-        alone = few & (least < 16)
+        groups = np.maximum(np.minimum(least // 8, least * similarity // 100 - 1), 1).astype(np.uint64)
+        alone = few & (least < max(16, 200 // similarity + 1))
         chosen = alone[text] & often & (place < need[text])
         found.append(mixed(values[chosen] ^ salt[text[chosen]]))
         of.append(text[chosen])

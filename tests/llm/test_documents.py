@@ -144,6 +144,20 @@ def test_index_entries_of_similar_sets_meet():
             assert set(found[of == 0]) & set(found[of == 1]), (size, share)
 
 
+@pytest.mark.parametrize("similarity", [5, 30, 50, 60, 90, 100])
+def test_entries_meet_at_any_similarity(similarity):
+    """Sets of frequent values whose sizes are as far apart as the similarity allows."""
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    for size in [*range(1, 60), 100, 333, 700]:
+        pool = rng.integers(0, 2**62, size, dtype=np.uint64) | jaccard.FREQUENT
+        less = pool[: -(-size * similarity // 100)]
+        values = np.concatenate([np.sort(pool), np.sort(less)])
+        found, of = jaccard.entries(values, np.array([0, size, len(values)]), similarity)
+        assert set(found[of == 0]) & set(found[of == 1]), size
+
+
 def test_pieces_match_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
