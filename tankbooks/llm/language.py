@@ -156,10 +156,10 @@ def predict_batch(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.n
     words = split_words(*raw(texts))
     parts, of = _long_words_cut(words)
     coded = parts.dictionary_encode()
-    scores = word_scores(model.trie, model.chance, coded.dictionary.to_pylist())[np.asarray(coded.indices)]
-    before = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0)])
-    bounds = np.searchsorted(of, words.first)
-    total = before[bounds[1:]] - before[bounds[:-1]]
+    scores = word_scores(model.trie, model.chance, coded.dictionary.to_pylist())
+    text = np.searchsorted(words.first, of, side="right") - 1
+    word = np.asarray(coded.indices)
+    total = np.column_stack([np.bincount(text, column[word], len(texts)) for column in scores.T])
     best = total.argmax(axis=1)
     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
     lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False), bool)
@@ -240,7 +240,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=16_000_000):
+        for batch in slices(batches):
             names, scores = predict_batch(model, batch.column("text"))
             yield batch.append_column("lang_pred", names).append_column("score", pa.array(scores))
 

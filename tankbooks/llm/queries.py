@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankbooks.llm import anchors, covertree, jaccard, language, merkle, mixing, pieces, runindex, sharding
+from tankbooks.llm import anchors, covertree, jaccard, language, leaks, merkle, mixing, pieces, runindex, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +101,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard.similar_groups(_documents(spark, folder))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document repeats, and how many of its words lie in them."""
+    tests = spark.read.parquet(f"{folder}/benchmark.parquet")
+    marked = leaks.mark_leaks(_documents(spark, folder).select("doc_id", "text"), tests)
+    return marked.select(
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

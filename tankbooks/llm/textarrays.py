@@ -48,10 +48,10 @@ class Words(NamedTuple):
     first: np.ndarray  #: number of words before each text, and in all
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words between ASCII white space; no word spans two texts."""
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """Words between the bytes marked in ``between``, ASCII white space; no word spans two texts."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~SPACE[data]
+    solid[1:-1] = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
