@@ -92,7 +92,7 @@ def search(query: Node, nodes: list[Node], queries: np.ndarray, own: np.ndarray,
         yield row, rows[kept], own_score[kept]
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors; shorter vectors are filled up with zeros."""
     vectors = table.column("vector").combine_chunks()
     size = np.asarray(vectors.value_lengths())
@@ -128,7 +128,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 16_3
     )
 
     def meet(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
-        (own, group), (ids, points) = _matrix(query_rows), _matrix(data_rows)
+        (own, group), (ids, points) = matrix(query_rows), matrix(data_rows)
         width = max(group.shape[1], points.shape[1])
         group, points = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (group, points))
         found = []
