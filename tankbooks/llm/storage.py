@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,17 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder as Parquet and read again.
+
+    For loops: a checkpoint keeps what the planner has inferred about the columns, which
+    grows with every pass until planning takes longer than the work.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """``df`` materialised, and marked for broadcast only if it has at most ``most_rows`` rows."""
     df = materialised(df)
