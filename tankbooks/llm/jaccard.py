@@ -29,7 +29,8 @@ GROUP = 2048  #: most sets compared side by side
 PAIRED = 32  #: sets of an entry up to which each pair is looked at by itself
 PARITY = ((1024, 0), (8192, 750))  #: classes of values, and from what size of set they are counted
 FREQUENT = np.uint64(1 << 63)
-ENTRY = {"entry": np.uint32, "set": np.uint64}
+ENTRY = {"entry": np.uint32, "set": np.uint64, "size": np.uint8}
+SIZE_STEP = 1.06  #: sizes of sets travel as powers of this, in one byte
 
 
 def size_levels(similarity: int) -> np.ndarray:
@@ -76,6 +77,11 @@ def set_ids(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
+def rough_sizes(first: np.ndarray) -> np.ndarray:
+    """The size of each set as a whole power of SIZE_STEP, up to the 255th."""
+    return np.minimum(np.log(np.maximum(np.diff(first), 1)) / np.log(SIZE_STEP), 255).astype(np.uint8)
+
+
 def parities(values: np.ndarray, first: np.ndarray, classes: int, least: int) -> pa.Array:
     """For each set, a bit for each class of values: whether it has an odd number of them.
 
@@ -240,6 +246,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
                 ["doc_id", "n_shingles", "set_id", "coarse", "fine"],
             )
 
+    far = int(np.log(100 / similarity) / np.log(SIZE_STEP)) + 1  # steps between the sizes of similar sets, at most
     sets = materialised(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, coarse array<long>, fine array<long>"))
     frequent = frequent_cells(texts, width)
 
@@ -248,27 +255,33 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
             values, first = shingles(batch.column("text"), width, frequent)
             entry, text = entries(values, first, similarity)
             yield from postings.packed(
-                postings.bucket_of(entry, buckets), {"entry": entry.astype(np.uint32), "set": set_ids(values, first)[text]}
+                postings.bucket_of(entry, buckets),
+                {"entry": entry.astype(np.uint32), "set": set_ids(values, first)[text], "size": rough_sizes(first)[text]},
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        """Pair the sets of an entry; many of them are linked to the smallest instead."""
+        """Pair the sets of an entry whose sizes allow it; many of them are linked to the first instead."""
         found = postings.unpacked(table, ENTRY)
-        entry, node = found["entry"], found["set"].view(np.int64)
-        order = np.lexsort((node, entry))
-        entry, node = entry[order], node[order]
+        entry, node, size = found["entry"], found["set"].view(np.int64), found["size"].astype(np.int64)
+        order = np.lexsort((node, size, entry))
+        entry, node, size = entry[order], node[order], size[order]
         new = np.ones(len(entry), bool)
         new[1:] = (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])
-        entry, node = entry[new], node[new]
-        start = np.searchsorted(entry, entry)
-        many = np.searchsorted(entry, entry, side="right") - start > PAIRED
+        entry, node, size = entry[new], node[new], size[new]
+        # Similar sets of one entry have no gap between their sizes, so a gap ends a group.
+        opens = np.ones(len(entry), bool)
+        opens[1:] = (entry[1:] != entry[:-1]) | (size[1:] - size[:-1] > far)
+        group = np.cumsum(opens)
+        start = np.searchsorted(group, group)
+        many = np.searchsorted(group, group, side="right") - start > PAIRED
         stars = np.column_stack([node, node[start], many])[many & (start < np.arange(len(node)))]
         pairs = [stars]
         for step in range(1, PAIRED):
-            same = np.flatnonzero((entry[step:] == entry[:-step]) & ~many[step:])
+            same = np.flatnonzero((group[step:] == group[:-step]) & ~many[step:] & (size[step:] - size[:-step] <= far))
             if not len(same):
                 break
-            pairs.append(np.column_stack([node[same + step], node[same], many[same]]))
+            high, low = np.maximum(node[same + step], node[same]), np.minimum(node[same + step], node[same])
+            pairs.append(np.column_stack([high, low, many[same]]))
         a, b, many = np.unique(np.concatenate(pairs), axis=0).T
         return pa.table({"a": a, "b": b, "many": many == 1})
 
