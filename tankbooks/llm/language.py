@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tankbooks.llm.storage import materialised
 from tankbooks.llm.textarrays import raw, slices, split_words, word_array
@@ -244,8 +245,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             names, scores = predict_batch(model, batch.column("text"))
             yield batch.append_column("lang_pred", names).append_column("score", pa.array(scores))
 
-    fields = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return docs.mapInArrow(predicted, f"{fields}lang_pred string, score double")
+    return docs.mapInArrow(predicted, StructType([*docs.schema]).add("lang_pred", "string").add("score", "double"))
 
 
 def identify(docs: DataFrame, model_file: str) -> DataFrame:
