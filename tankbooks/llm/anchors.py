@@ -21,6 +21,7 @@ from tankbooks.llm import postings
 from tankbooks.llm.textarrays import Words, covered, raw, rolling, slices, split_words, word_hashes
 
 OTHER_BASE = 0xD6E8FEB86659FD93
+SLICE = 1_000_000  #: bytes of text handled at once
 PROBE = {"hash": np.uint32, "doc": np.int64, "at": np.int32}
 WINDOW = {"hash": np.uint64, "doc": np.int64, "at": np.int32}
 PLACE = {"doc": np.int64, "at": np.int32}
@@ -91,7 +92,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     buckets = postings.bucket_count(docs.sparkSession)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             words = split_words(*raw(batch.column("text")))
             hashes, text, start = _rolled(word_hashes(words), words.first, block, OTHER_BASE)
             ids = np.asarray(batch.column("place_id"))
@@ -117,7 +118,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
         found = _by_document(hits)
         parts = []
-        for batch in slices(postings.with_text(texts).to_batches()):
+        for batch in slices(postings.with_text(texts).to_batches(), limit=SLICE):
             ids = np.asarray(batch.column("place_id"))
             words = split_words(*raw(batch.column("text")))
             hashes, text, start = _rolled(word_hashes(words), words.first, window, OTHER_BASE)
@@ -137,7 +138,7 @@ def mark_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         found = _by_document(repeats)
         parts = []
-        for batch in slices(postings.with_text(texts).to_batches()):
+        for batch in slices(postings.with_text(texts).to_batches(), limit=SLICE):
             data, offsets = raw(batch.column("text"))
             words = split_words(data, offsets)
             ids = batch.column("place_id").to_pylist()

@@ -25,11 +25,12 @@ from tankbooks.llm.textarrays import LOWER, Words, mixed, raw, rolling, slices,
 
 CELLS = 1 << 22  #: counters of the frequency sketch
 CELL_PARTS = 64
+SLICE = 1_000_000  #: bytes of text handled at once
 GROUP = 2048  #: most sets compared side by side
 PAIRED = 32  #: sets of an entry up to which each pair is looked at by itself
 PARITY = ((1024, 0), (8192, 750))  #: classes of values, and from what size of set they are counted
 FREQUENT = np.uint64(1 << 63)
-ENTRY = {"entry": np.uint32, "set": np.uint64, "size": np.uint8}
+ENTRY = {"entry": np.uint32, "set": np.uint64, "size": np.uint8, "before": np.uint32}
 SIZE_STEP = 1.06  #: sizes of sets travel as powers of this, in one byte
 
 
@@ -199,9 +200,9 @@ def frequent_cells(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int32)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             values, _ = shingles(batch.column("text"), width)
-            total += np.bincount(values & np.uint64(CELLS - 1), minlength=CELLS).astype(np.int32)
+            np.add.at(total, values & np.uint64(CELLS - 1), 1)
         parts = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in np.split(total, CELL_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(CELL_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
@@ -239,7 +240,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
     texts = docs.select(F.col("doc_id").cast(kind).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             values, first = shingles(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_ids(values, first).view(np.int64)), *(parities(values, first, *kind) for kind in PARITY)],
@@ -251,23 +252,28 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
     frequent = frequent_cells(texts, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             values, first = shingles(batch.column("text"), width, frequent)
             entry, text = entries(values, first, similarity)
-            yield from postings.packed(
-                postings.bucket_of(entry, buckets),
-                {"entry": entry.astype(np.uint32), "set": set_ids(values, first)[text], "size": rough_sizes(first)[text]},
-            )
+            sets = set_ids(values, first)
+            order = np.lexsort((entry, text))
+            entry, text = entry[order], text[order]
+            before = np.where(np.diff(text, prepend=-1) > 0, sets[text], np.roll(entry, 1))  # the first entry has none
+            posting = {"entry": entry, "set": sets[text], "size": rough_sizes(first)[text], "before": before}
+            yield from postings.packed(postings.bucket_of(entry, buckets), {name: posting[name].astype(kind) for name, kind in ENTRY.items()})
 
     def meet(table: pa.Table) -> pa.Table:
-        """Pair the sets of an entry whose sizes allow it; many of them are linked to the first instead."""
+        """Pair the sets of an entry whose sizes allow it; many of them are linked to the first instead.
+
+        Two sets that also share the entry before this one have already met there.
+        """
         found = postings.unpacked(table, ENTRY)
-        entry, node, size = found["entry"], found["set"].view(np.int64), found["size"].astype(np.int64)
+        entry, node, size, earlier = found["entry"], found["set"].view(np.int64), found["size"].astype(np.int64), found["before"]
         order = np.lexsort((node, size, entry))
-        entry, node, size = entry[order], node[order], size[order]
+        entry, node, size, earlier = entry[order], node[order], size[order], earlier[order]
         new = np.ones(len(entry), bool)
         new[1:] = (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])
-        entry, node, size = entry[new], node[new], size[new]
+        entry, node, size, earlier = entry[new], node[new], size[new], earlier[new]
         # Similar sets of one entry have no gap between their sizes, so a gap ends a group.
         opens = np.ones(len(entry), bool)
         opens[1:] = (entry[1:] != entry[:-1]) | (size[1:] - size[:-1] > far)
@@ -277,9 +283,10 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
         stars = np.column_stack([node, node[start], many])[many & (start < np.arange(len(node)))]
         pairs = [stars]
         for step in range(1, PAIRED):
-            same = np.flatnonzero((group[step:] == group[:-step]) & ~many[step:] & (size[step:] - size[:-step] <= far))
-            if not len(same):
+            together = (group[step:] == group[:-step]) & ~many[step:]
+            if not together.any():
                 break
+            same = np.flatnonzero(together & (size[step:] - size[:-step] <= far) & (earlier[step:] != earlier[:-step]))
             high, low = np.maximum(node[same + step], node[same]), np.minimum(node[same + step], node[same])
             pairs.append(np.column_stack([high, low, many[same]]))
         a, b, many = np.unique(np.concatenate(pairs), axis=0).T
@@ -321,7 +328,7 @@ def compare_sets(texts: DataFrame, sets: DataFrame, candidates: DataFrame, width
     )
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             values, first = shingles(batch.column("text"), width)
             data = [values[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
             same = set_ids(values, first).view(np.int64) == np.asarray(batch.column("set_id"))  # not so where two texts share an id
