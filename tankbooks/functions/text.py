@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Optional sign and digits only.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-# Four-digit year, one- or two-digit month and day.
-YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Four-digit year other than 0000, one- or two-digit month and day.
+YMD_DATE = r"^([0-9]{3}[1-9]|[0-9]{2}[1-9]0|[0-9][1-9]00|[1-9]000)-[0-9]{1,2}-[0-9]{1,2}$"
 
 MONEY = "decimal(18,4)"
 FX = "decimal(18,6)"

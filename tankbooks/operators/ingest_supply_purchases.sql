@@ -8,7 +8,7 @@ WITH rates AS (
     GROUP BY store_id
 ),
 pt0 AS (
-    SELECT row_id, store_id, (CASE WHEN regexp_full_match(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d')::DATE END) AS purchase_date, regexp_replace(sku, '^\s+|\s+$', '', 'g') AS sku,
+    SELECT row_id, store_id, (CASE WHEN regexp_full_match(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'), '([0-9]{3}[1-9]|[0-9]{2}[1-9]0|[0-9][1-9]00|[1-9]000)-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d')::DATE END) AS purchase_date, regexp_replace(sku, '^\s+|\s+$', '', 'g') AS sku,
            CASE WHEN regexp_full_match(regexp_replace(qty, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(qty, '^\s+|\s+$', '', 'g') AS BIGINT) END AS qty,
            coalesce((CASE WHEN regexp_full_match(regexp_replace(cost_ves, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(regexp_replace(cost_ves, '^\s+|\s+$', '', 'g') AS DECIMAL(18,4)) END), 0)::DECIMAL(18,4) AS cost_ves, (CASE WHEN regexp_full_match(regexp_replace(rate, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(regexp_replace(rate, '^\s+|\s+$', '', 'g') AS DECIMAL(18,6)) END) AS rate
     FROM supply_purchases

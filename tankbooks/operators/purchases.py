@@ -25,12 +25,17 @@ def ingest_supply_purchases(raw: DataFrame, rates: DataFrame) -> DataFrame:
         F.coalesce(parse_decimal("cost_ves", MONEY), F.lit(0).cast(MONEY)).alias("cost_ves"),
         parse_decimal("rate", FX).alias("rate"),
     )
+    return with_dollar_cost(parsed, rates)
+
+
+def with_dollar_cost(purchases: DataFrame, rates: DataFrame) -> DataFrame:
+    """``purchases`` with ``cost_usd``: the cost at the purchase's own rate, else at the shop's current one."""
     r = (
         F.when(F.col("rate").isNull(), F.col("r"))
         .when(F.col("rate") == 0, F.lit(1.0))
         .otherwise(F.col("rate").cast("double"))
     )
-    return with_rate(parsed, rates).select(
+    return with_rate(purchases, rates).select(
         "row_id", "store_id", "purchase_date", "sku", "qty", "cost_ves", "rate",
         (F.col("cost_ves").cast("double") / r).alias("cost_usd"),
     )

@@ -21,9 +21,12 @@ def number_within(
     keys: list[str],
     order: list[Column],
     name: str = "rank",
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name`` = 1, 2, 3 … within each ``keys`` group in ``order`` (which must be total).
 
+    Without ``keys`` the whole table is numbered.
+
     Steps: one range shuffle on ``(keys, order)``; a sort inside each task, so
     each key's rows in a task are one contiguous, ordered run; a row index from
     ``monotonically_increasing_id`` (consecutive within a task).  That numbered
@@ -49,6 +52,6 @@ def number_within(
     ).drop("_size")
     return (
         ranged.join(offsets, ["_task", *keys])
-        .withColumn(name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast(kind))
         .drop("_task", "_idx", "_first", "_offset")
     )

@@ -12,9 +12,12 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tankbooks.operators import catalog, items, journal, ledger, purchases
 from tankbooks.sources.readers import Tables
+from tankbooks.sources.schemas import RAW
+from tankbooks.sources.writers import EXPORTED, existing_table
 
 
 class Books:
@@ -109,9 +112,27 @@ class TypedBooks(Books):
         self.typed = typed.rstrip("/")
 
     def _read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.typed}/{name}")
+        df = existing_table(self.spark, f"{self.typed}/{name}")
+        if df is None:
+            df = self._without_rows(name)
         return df.withColumn("store_id", df["store_id"].cast("bigint"))
 
+    def _without_rows(self, name: str) -> DataFrame:
+        """The table of an export without rows, which leaves no file that tells its columns."""
+        def sheet(table: str) -> DataFrame:
+            return self.spark.createDataFrame([], RAW[table])
+
+        rates = catalog.current_rate(sheet("shop_settings"))
+        tables = {
+            "journal": lambda: journal.ingest_journal(sheet("journal")),
+            "tank_ledger": lambda: ledger.ingest_tank_ledger(sheet("tank_ledger")),
+            "supply_purchases": lambda: purchases.ingest_supply_purchases(sheet("supply_purchases"), rates),
+            "catalog": lambda: catalog.ingest_catalog(sheet("catalog")),
+            "settings": lambda: sheet("shop_settings"),
+            "rates": lambda: rates,
+        }
+        return tables[name]().withColumns({"origin": F.lit(EXPORTED), "month": F.lit(None).cast("date")})
+
     @cached_property
     def journal(self) -> DataFrame:
         return self._read("journal")

@@ -74,7 +74,7 @@ def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
     """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
 
     Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
-    ``supply_purchases`` and ``catalog`` partitioned by shop, and ``rates``.  Reports
+    ``supply_purchases`` and ``catalog`` partitioned by shop, ``rates``, and ``settings`` as exported.  Reports
     then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
     parsed and de-duplicated once, and date-ranged reports prune months.
     """
@@ -85,6 +85,7 @@ def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
            ("journal", "tank_ledger", "supply_purchases", "catalog", "shop_settings")}
     rates = cat_ops.current_rate(raw["shop_settings"])
     write_table(rates, out("rates"))
+    write_table(raw["shop_settings"], out("settings"))
     journal = jr.ingest_journal(raw["journal"]).withColumn("month", _month("sale_date"))
     replace_exported(journal, out("journal"), JOURNAL_LAYOUT)
     ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))

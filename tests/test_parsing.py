@@ -22,9 +22,9 @@ def test_plain_decimal(spark):
 
 
 def test_dates(spark):
-    texts = ["2024-01-05", "2024-1-5", " 2024-02-29 ", "2023-02-29", "05/01/2024", "ayer", "", None, "12024-1-1", "2024-13-01"]
+    texts = ["2024-01-05", "2024-1-5", " 2024-02-29 ", "2023-02-29", "05/01/2024", "ayer", "", None, "12024-1-1", "2024-13-01", "0000-1-1", "0010-1-1", "2000-10-10"]
     got = values(spark, parse_ymd_date, texts)
-    assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 2, 29), None, None, None, None, None, None, None]
+    assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 2, 29), *[None] * 8, dt.date(10, 1, 1), dt.date(2000, 10, 10)]
 
 
 def test_integers(spark):
