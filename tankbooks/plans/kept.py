@@ -15,7 +15,6 @@ together when a report reads them:
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,8 @@ from tankbooks.plans.books import TypedBooks
 from tankbooks.plans.jobs import ingest_all_job
 from tankbooks.session import fresh_folder
 from tankbooks.sources.readers import Tables
-from tankbooks.sources.writers import EXPORTED, existing_table
+from tankbooks.sources.runs import Runs
+from tankbooks.sources.writers import EXPORTED
 
 #: Columns of the tables that batches of forms fill.
 KEPT = {
@@ -48,35 +48,19 @@ KEPT = {
 }
 
 
-def _shaped(rows: DataFrame, table: str) -> DataFrame:
-    """The columns of a table of forms, with its types."""
-    fields = [field.split(" ", 1) for field in KEPT[table].split(", ")]
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields))
-
-
 class KeptBooks(TypedBooks):
     """The typed tables of ``typed`` together with the forms posted to it.
 
-    ``pending`` names a run that counts although it isn't complete, for the steps of that run.
+    ``runs`` is given by a run that posts a batch, whose own rows then count too.
     """
 
-    def __init__(self, spark: SparkSession, typed: str, forms: str = "", pending: str | None = None):
+    def __init__(self, spark: SparkSession, typed: str, forms: str = "", runs: Runs | None = None):
         super().__init__(spark, typed, forms)
-        self.pending = pending
-
-    @cached_property
-    def complete(self) -> DataFrame:
-        """The complete batches (``name``), each with the run (``batch``) that wrote its rows."""
-        marks = existing_table(self.spark, f"{self.typed}/forms/complete")
-        return self.spark.createDataFrame([], "name string, batch string") if marks is None else marks
+        self.runs = runs or Runs(spark, f"{self.typed}/forms")
 
     def kept(self, name: str) -> DataFrame:
-        """The rows that complete batches added to a table of forms."""
-        held = existing_table(self.spark, f"{self.typed}/forms/{name}")
-        if held is None:
-            return self.spark.createDataFrame([], KEPT[name])
-        counts = self.complete.select("batch").union(self.spark.createDataFrame([(self.pending,)], "batch string"))
-        return _shaped(held.join(counts, "batch", "left_semi"), name)
+        """The rows that finished batches added to a table of forms."""
+        return self.runs.read(name, KEPT[name])
 
     @cached_property
     def exported(self) -> DataFrame:
@@ -155,15 +139,15 @@ def post_forms_job(
     is complete is not run again, so any run can be repeated.
     """
     before = KeptBooks(spark, typed)
-    if not before.complete.where(F.col("name") == batch).isEmpty():
+    if before.runs.has(batch):
         return
-    run = f"run-{uuid.uuid4().hex}"
+    run = before.runs.begin()
 
     def write(name: str, rows: DataFrame) -> None:
-        _shaped(rows, name).write.parquet(f"{typed}/forms/{name}/batch={run}")
+        run.write(name, KEPT[name], rows)
 
     def now() -> KeptBooks:
-        return KeptBooks(spark, typed, pending=run)
+        return KeptBooks(spark, typed, runs=run)
 
     if entries is not None:
         done = [before.kept(name) for name in ("rates", "ledger", "purchases", "readings", "rejected_forms")]
@@ -193,7 +177,7 @@ def post_forms_job(
         write("readings", read)
         books = now()
         write("rejected_forms", _none_handled(entries, "entry_id", *(books.kept(name) for name in ("rates", "ledger", "purchases", "readings"))))
-    spark.createDataFrame([(batch, run)], "name string, batch string").write.mode("append").parquet(f"{typed}/forms/complete")
+    run.finish(batch)
 
 
 def where_shops_stand(books: KeptBooks) -> DataFrame:
