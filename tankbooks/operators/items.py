@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankbooks.functions import tags
@@ -26,6 +26,21 @@ SKIP_TOKENS = ["Vuelto", "Cliente:"]
 QTY_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def item_of_token(tok: Column) -> Column:
+    """``qty, name, raw_name`` of one token of an item text; NULL where the till counts no item."""
+    counted = tok.contains(QTY_MARK)
+    for s in SKIP_TOKENS:
+        counted = counted & ~tok.contains(s)
+    left = F.substring_index(tok, QTY_MARK, 1)
+    qty = F.when(left.rlike(QTY_TEXT), strip_ws(left)).try_cast("bigint")
+    # raw_name cuts the token after trimming it whole, so a space after 'x ' survives.
+    whole = strip_ws(tok)
+    raw_name = F.when(F.instr(whole, QTY_MARK) > 0, F.substr(whole, F.instr(whole, QTY_MARK) + 2))
+    name = strip_ws(F.substr(tok, F.instr(tok, QTY_MARK) + 2))
+    item = F.struct(qty.alias("qty"), name.alias("name"), raw_name.alias("raw_name"))
+    return F.when(counted & qty.isNotNull(), item)
+
+
 def explode_items(live: DataFrame) -> DataFrame:
     """One row per counted item token of each live row: qty, trimmed name and raw name."""
     toks = live.filter(F.col("details").isNotNull()).select(
@@ -34,30 +49,11 @@ def explode_items(live: DataFrame) -> DataFrame:
         "sale_date",
         F.posexplode(F.split(F.col("details"), ITEM_SEPARATOR, -1)).alias("pos", "tok"),
     )
-    tok = F.col("tok")
-    keep = tok.contains(QTY_MARK)
-    for s in SKIP_TOKENS:
-        keep = keep & ~tok.contains(s)
-    left = F.substring_index(tok, QTY_MARK, 1)
-    right = F.expr("substr(tok, instr(tok, 'x ') + 2)")
-    # raw_name cuts the token after trimming it whole, so a space after 'x ' survives.
-    raw_right = F.when(
-        F.instr(F.col("whole"), QTY_MARK) > 0, F.expr("substr(whole, instr(whole, 'x ') + 2)")
-    )
-    qty = F.when(left.rlike(QTY_TEXT), strip_ws(left)).try_cast("bigint")
     return (
-        toks.filter(keep)
-        .withColumn("whole", strip_ws(tok))
-        .select(
-            "row_id",
-            F.col("pos").cast("int").alias("pos"),
-            "store_id",
-            "sale_date",
-            qty.alias("qty"),
-            strip_ws(right).alias("name"),
-            raw_right.alias("raw_name"),
-        )
-        .filter(F.col("qty").isNotNull())
+        toks.filter(F.col("tok").contains(QTY_MARK))
+        .withColumn("item", item_of_token(F.col("tok")))
+        .filter(F.col("item").isNotNull())
+        .select("row_id", F.col("pos").cast("int").alias("pos"), "store_id", "sale_date", "item.*")
     )
 
 
