@@ -16,6 +16,7 @@ from tankbooks.operators import journal as jr
 from tankbooks.operators import ledger as led
 from tankbooks.operators import posting, purchases, status
 from tankbooks.sources.readers import read_export, read_table
+from tankbooks.sources.schemas import RAW
 from tankbooks.sources.writers import (
     JOURNAL_LAYOUT,
     LEDGER_LAYOUT,
@@ -70,22 +71,18 @@ def ingest_supply_purchases_job(
     replace_exported(typed, table, PURCHASES_LAYOUT)
 
 
-def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
-    """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
+def write_typed_tables(raw: dict[str, DataFrame], typed: str) -> None:
+    """Type the five sheets, given by table name, and write them under ``typed``.
 
-    Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
-    ``supply_purchases`` and ``catalog`` partitioned by shop, ``rates``, and ``settings`` as exported.  Reports
-    then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
-    parsed and de-duplicated once, and date-ranged reports prune months.
+    The rows of each shop in a sheet replace what that shop exported before; other shops'
+    rows stay, and so does a sheet that a shop hasn't exported this time.
     """
     def out(name: str) -> str:
         return f"{typed.rstrip('/')}/{name}"
 
-    raw = {n: read_table(spark, exports, n) for n in
-           ("journal", "tank_ledger", "supply_purchases", "catalog", "shop_settings")}
     rates = cat_ops.current_rate(raw["shop_settings"])
-    write_table(rates, out("rates"))
-    write_table(raw["shop_settings"], out("settings"))
+    write_table(rates, out("rates"), ["store_id"])
+    write_table(raw["shop_settings"], out("settings"), ["store_id"])
     journal = jr.ingest_journal(raw["journal"]).withColumn("month", _month("sale_date"))
     replace_exported(journal, out("journal"), JOURNAL_LAYOUT)
     ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))
@@ -95,6 +92,17 @@ def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
     write_table(cat_ops.ingest_catalog(raw["catalog"]), out("catalog"), ["store_id"])
 
 
+def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
+    """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
+
+    Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
+    ``supply_purchases``, ``catalog`` and ``rates`` partitioned by shop, and ``settings`` as exported.  Reports
+    then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
+    parsed and de-duplicated once, and date-ranged reports prune months.
+    """
+    write_typed_tables({name: read_table(spark, exports, name) for name in RAW}, typed)
+
+
 def ingest_catalog_job(
     spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
 ) -> None:

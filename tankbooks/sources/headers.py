@@ -62,6 +62,8 @@ ALIASES: dict[str, dict[str, list[str]]] = {
 
 # Category given to every product of a catalogue export without a category column.
 GENERAL_CATEGORY = "💧 Productos Generales"
+# Cells of columns that an export lacks, where they aren't NULL.
+DEFAULTS = {("catalog", "category"): GENERAL_CATEGORY, ("catalog", "tracks_stock"): "NO", ("catalog", "image"): ""}
 # Journal columns whose header is unknown in old exports, by 1-based position.
 JOURNAL_POSITIONS = {"rate": 7, "reference": 9, "status": 11}
 # Columns that sit second in the ledger and purchase sheets, under any header.
@@ -83,6 +85,24 @@ def _pick(headers: list[str], table: str, column: str) -> str | None:
     return None
 
 
+def header_sources(headers: list[str], table: str) -> dict[str, str | None]:
+    """The header that each canonical column of ``table`` is read from, None where the sheet lacks it."""
+    data_headers = [h for h in headers if h not in ("row_id", "store_id")]
+    places = {**(JOURNAL_POSITIONS if table == "journal" else {}), **dict([TIME_POSITION[table]] if table in TIME_POSITION else [])}
+    found = {}
+    for name in RAW[table].names:
+        if name in ("row_id", "store_id"):
+            found[name] = name if name in headers else None
+            continue
+        hit = _pick(headers, table, name)
+        if hit is None and name in places and len(data_headers) >= places[name]:
+            hit = data_headers[places[name] - 1]
+        found[name] = hit
+    if table == "catalog" and found["sku"] is None:
+        found["sku"] = found["name"]
+    return found
+
+
 def resolve_headers(raw: DataFrame, table: str) -> DataFrame:
     """Return ``raw`` with the canonical all-text columns of ``table``.
 
@@ -91,35 +111,10 @@ def resolve_headers(raw: DataFrame, table: str) -> DataFrame:
     eleven columns has a NULL status.  Missing catalogue columns get the till's
     defaults: the name as SKU, a general category, no stock tracking.
     """
-    headers = [h for h in raw.columns]
-    data_headers = [h for h in headers if h not in ("row_id", "store_id")]
     cols = []
-    for field in RAW[table].fields:
-        name = field.name
-        if name in ("row_id", "store_id"):
-            src = F.col(name) if name in headers else F.lit(None)
-            cols.append(src.cast("bigint").alias(name))
-            continue
-        hit = _pick(headers, table, name)
-        if hit is None and table == "journal" and name in JOURNAL_POSITIONS:
-            pos = JOURNAL_POSITIONS[name]
-            if len(data_headers) >= pos:
-                hit = data_headers[pos - 1]
-        if hit is None and table in TIME_POSITION and TIME_POSITION[table][0] == name:
-            if len(data_headers) >= 2:
-                hit = data_headers[1]
-        if hit is not None:
-            cols.append(F.col(f"`{hit}`").cast("string").alias(name))
-        elif table == "catalog" and name == "sku":
-            cols.append(F.col(_pick(headers, "catalog", "name") or "name").cast("string").alias(name))
-        elif table == "catalog" and name == "category":
-            cols.append(F.lit(GENERAL_CATEGORY).alias(name))
-        elif table == "catalog" and name == "tracks_stock":
-            cols.append(F.lit("NO").alias(name))
-        elif table == "catalog" and name == "image":
-            cols.append(F.lit("").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
+    for name, hit in header_sources(raw.columns, table).items():
+        cell = F.lit(DEFAULTS.get((table, name))) if hit is None else F.col(f"`{hit}`")
+        cols.append(cell.cast("bigint" if name in ("row_id", "store_id") else "string").alias(name))
     return raw.select(*cols)
 
 
