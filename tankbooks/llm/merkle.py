@@ -1,8 +1,9 @@
 """Document fingerprints: a Merkle tree over clauses, paragraphs and sections.
 
 Blank lines end sections, line ends end paragraphs, and clause marks cut a
-paragraph into leaves; the pieces keep every character, so equal roots mean equal
-texts.  A fingerprint lists the root and below it the leaves, branch by branch:
+paragraph into leaves.  A long clause is also cut after words with certain last letters,
+so that an edit changes only the leaves near it.  The pieces keep every character, so equal
+roots mean equal texts.  A fingerprint lists the root and below it the leaves, branch by branch:
 
     root:leaf,leaf/leaf|leaf
 
@@ -19,7 +20,10 @@ from tankbooks.llm.storage import shuffle_partitions
 
 SECTION = r"(?<=\n\n)(?!\z)"
 PARAGRAPH = r"(?<=\n)(?!\z)"
-CLAUSE = r"(?<=[.,;:!?] )(?!\z)"
+MARKS = ".,;:!?"
+# A word that ends in every fourth letter, by code point, ends a leaf once its clause has 40 characters.
+LAST_LETTERS = "".join(f"\\u{letter:04X}" for letter in range(0x20, 0x600, 4))
+CLAUSE = rf"(?:(?<=[{MARKS}] )|(?<=[。、，；：！？])|(?<= )(?<=[{LAST_LETTERS}] )(?<=[^{MARKS}]{{40}}))(?!\z)"
 LEAF_DIGITS = 8
 
 
@@ -108,7 +112,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     tops = rows.groupBy("block").agg(F.max("doc_id").alias("top"))
     below = Window.orderBy("block")
     last = F.max_by("top", "block").over(Window.partitionBy())
-    follows = tops.select(F.col("block").alias("of_block"), F.coalesce(F.lag("top").over(below), last).alias("top"))
+    next_top = F.when(F.row_number().over(below) == 1, last).otherwise(F.lag("top").over(below))  # NULL if only null ids follow
+    follows = tops.select(F.col("block").alias("of_block"), next_top.alias("top"))
     heads = (
         rows.join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("top")))
         .groupBy("of_block")

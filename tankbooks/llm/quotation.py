@@ -1,8 +1,10 @@
 """Chat formatting by quotation linking.
 
 Replies in mail and forums quote what they answer with ``>`` marks, nested once
-per reply.  Quoted lines are hashed after normalising, joined to the message of
-the same thread that first wrote them, and so tell each message's parent.  The
+per reply.  Quoted passages are hashed after normalising, joined to the message of
+the same thread that first wrote them, and so tell each message's parent.  A passage is
+a run of lines of one quote level, so a mail program may wrap it anew; each of its lines
+counts too, for replies that quote only a part.  The
 result is the thread in reply order, with the quotes taken out.
 """
 
@@ -30,25 +32,51 @@ def _normal(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(words, r"\s+", " ")))
 
 
-def parse_lines(messages: DataFrame) -> DataFrame:
-    """Non-blank lines as ``thread, message, level, hash, size``; level 0 is the message's own."""
-    lines = messages.select("thread", "message", F.explode(F.split("text", "\n")).alias("line"))
-    normal = _normal(F.col("line"))
-    return lines.where(F.btrim("line", F.lit(" \t\r\f\v>")) != "").select(
-        "thread", "message", _level(F.col("line")).alias("level"), F.xxhash64(normal).alias("hash"), F.length(normal).alias("size")
+def _passages(text: Column) -> Column:
+    """``level, text`` of each run of lines that share a quote level, with single spaces; blank lines end a run."""
+
+    def joined(lines: Column) -> Column:
+        def part(line: Column, at: Column) -> Column:
+            before = F.get(lines, at - 1)
+            goes_on = F.coalesce((before["level"] == line["level"]) & (before["text"] != ""), F.lit(False))
+            start = F.concat(F.lit("\n"), line["level"].cast("string"), F.lit(">"))
+            return F.when(line["text"] == "", "").otherwise(F.concat(F.when(goes_on, " ").otherwise(start), line["text"]))
+
+        return F.array_join(F.transform(lines, part), "")
+
+    # A one-element array names the lines once, so that they are not parsed again for each line.
+    runs = F.transform(F.array(_lines(text)), joined)[0]
+    return F.transform(
+        F.filter(F.split(runs, "\n"), lambda run: run != ""),
+        lambda run: F.struct(
+            F.substring_index(run, ">", 1).cast("int").alias("level"), F.substr(run, F.instr(run, ">") + 1).alias("text")
+        ),
+    )
+
+
+def _lines(text: Column) -> Column:
+    """``level, text`` of every line, normalised."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(_level(line).alias("level"), _normal(line).alias("text")))
+
+
+def parse_passages(messages: DataFrame) -> DataFrame:
+    """Passages and their lines as ``thread, message, level, hash, size``; level 0 is the message's own."""
+    parts = F.array_distinct(F.concat(_passages(F.col("text")), F.filter(_lines(F.col("text")), lambda line: line["text"] != "")))
+    return messages.select("thread", "message", F.explode(parts).alias("part")).select(
+        "thread", "message", "part.level", F.xxhash64("part.text").alias("hash"), F.length("part.text").alias("size")
     )
 
 
-def find_parents(lines: DataFrame) -> DataFrame:
-    """``thread, message, parent``: the earlier message whose lines a message quotes.
+def find_parents(passages: DataFrame) -> DataFrame:
+    """``thread, message, parent``: the earlier message whose passages a message quotes.
 
-    Each line counts for the message that wrote it first.  The outermost quote level
+    Each passage counts for the message that wrote it first.  The outermost quote level
     with a match decides; within it, the message with the most quoted text, then the
-    latest one.  Lines are brought down to one row per text and author before the
-    join, so a line that everybody writes is matched once per message, not in pairs.
+    latest one.  Passages are brought down to one row per text and author before the
+    join, so one that everybody writes is matched once per message, not in pairs.
     """
-    first = lines.where("level = 0").groupBy("thread", "hash").agg(F.min("message").alias("author"))
-    quoted = lines.where("level > 0").groupBy("thread", "message", "hash").agg(F.min("level").alias("level"), F.max("size").alias("size"))
+    first = passages.where("level = 0").groupBy("thread", "hash").agg(F.min("message").alias("author"))
+    quoted = passages.where("level > 0").groupBy("thread", "message", "hash").agg(F.min("level").alias("level"), F.max("size").alias("size"))
     found = quoted.join(first, ["thread", "hash"]).where("author < message")
     votes = found.groupBy("thread", "message", "level", "author").agg(F.sum("size").alias("size"))
     best = F.min(F.struct("level", (-F.col("size")).alias("size"), (-F.col("author")).alias("author")))
@@ -101,7 +129,7 @@ def link_quotations(messages: DataFrame, thread: str = "conv_id", message: str =
         .agg(F.max(F.struct("text", "role")).alias("said"))
         .select("thread", "message", "said.*")
     )
-    parents = find_parents(materialised(parse_lines(rows)))
+    parents = find_parents(materialised(parse_passages(rows)))
     placed = reply_depths(rows.select("thread", "message").join(parents, ["thread", "message"], "left"))
     own = F.filter(F.split("text", "\n"), lambda line: ~_quoted(line))
     text = F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))

@@ -188,6 +188,21 @@ def test_fingerprints(docs):
             assert (found[i]["print"] == found[j]["print"]) == ((text or "") == (TEXTS[j] or ""))
 
 
+def test_rows_without_an_id_follow_the_smallest(spark):
+    rows = [(None, "none"), (1, "one"), (2, "two"), (3, "three")]
+    found = merkle.with_next_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["text"]: row["next_text"] for row in found} == {"three": "two", "two": "one", "one": "none", "none": "three"}
+
+
+def test_a_long_text_without_marks_resembles_its_edit(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(2, 9))) for _ in range(120)]
+    text, edited = " ".join(words), " ".join(words[:80] + words[:40])
+    one, other = merkle.fingerprint(F.lit(text)), merkle.fingerprint(F.lit(edited))
+    near, far = spark.range(1).select(merkle.likeness(one, other), merkle.likeness(one, merkle.fingerprint(F.lit(" ".join(words[::-1]))))).first()
+    assert near > 0.4 and far < 0.1
+
+
 def test_an_edit_is_located(spark):
     rows = spark.createDataFrame([("one.\ntwo.\n\nthree. four.\n", "one.\ntwo.\n\nthree. five.\n")], "a string, b string")
     one, other = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))

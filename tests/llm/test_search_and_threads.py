@@ -42,3 +42,19 @@ def test_quotes_become_a_tree(spark):
     }
     assert out[1, 2]["text"] == "Fine" and out[1, 1]["text"] == "Yes, at noon.\nThanks"
     assert out[2, 5]["parent"] is None and (None, None) in out
+
+
+def test_a_quote_wrapped_anew_finds_its_message(spark):
+    rows = [  # an invented thread
+        (1, 0, "user", "The pump at the north gate\nstopped at noon.\n\nCan you look?"),
+        (1, 1, "user", "I can."),
+        (1, 2, "user", "> The pump at\n> the north gate stopped\n> at noon.\n>\n> Can you\n> look?\nTomorrow."),
+        (1, 3, "user", ">> The pump at the north\n>> gate stopped at noon.\n> Tomorrow.\nThanks"),
+        (1, 4, "user", "> stopped at noon.\nAgain?"),
+    ]
+    out = quotation.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r["message"]: r["parent"] for r in out.collect()} == {0: None, 1: None, 2: 0, 3: 2, 4: 0}
+
+
+def test_quotations_of_an_empty_table(spark):
+    assert quotation.link_quotations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
