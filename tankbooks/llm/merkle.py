@@ -21,9 +21,9 @@ from tankbooks.llm.storage import shuffle_partitions
 SECTION = r"(?<=\n\n)(?!\z)"
 PARAGRAPH = r"(?<=\n)(?!\z)"
 MARKS = ".,;:!?"
-# A word that ends in every fourth letter, by code point, ends a leaf once its clause has 40 characters.
-LAST_LETTERS = "".join(f"\\u{letter:04X}" for letter in range(0x20, 0x600, 4))
-CLAUSE = rf"(?:(?<=[{MARKS}] )|(?<=[。、，；：！？])|(?<= )(?<=[{LAST_LETTERS}] )(?<=[^{MARKS}]{{40}}))(?!\z)"
+# A word that ends in every fourth Latin letter, by code point, ends a leaf once its clause has 40 characters.
+LAST_LETTERS = "".join(f"\\u{letter:04X}" for letter in range(0x20, 0x100, 4))
+CLAUSE = rf"(?<= )(?:(?<=[{MARKS}] )|(?<=[{LAST_LETTERS}] )(?<=[^{MARKS}]{{40}}))(?!\z)"
 LEAF_DIGITS = 8
 
 
