@@ -51,7 +51,7 @@ def test_item_units_are_summed_before_they_meet_the_catalogue(spark, sf001):
     assert "Aggregate" in above[-1]
 
 
-@pytest.mark.parametrize("report", [reports.ingest_journal])
+@pytest.mark.parametrize("report", [reports.ingest_journal, reports.live_journal])
 def test_journal_rows_are_sorted_after_the_shuffle_only(spark, sf001, report):
     """A task that reads a large file must not sort all of it at once."""
     before, after = plan_text(report(spark, sf001)).split("Exchange hashpartitioning(row_id")[::-1]
