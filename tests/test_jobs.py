@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tankbooks.operators import catalog
 from tankbooks.plans import jobs
 from tankbooks.operators.journal import JOURNAL_COLUMNS
+from tankbooks.sources import writers
 from tankbooks.sources.readers import read_export
 from tankbooks.sources.schemas import RAW, TICKET_LINES, TICKETS
 from tankbooks.sources.writers import JOURNAL_LAYOUT, PURCHASES_LAYOUT, replace_exported, write_table
@@ -198,3 +199,21 @@ def test_exports_without_row_ids(spark, tmp_path):
     assert one != other
     with pytest.raises(ValueError, match="row_id"):
         read_export(spark, str(folder), "journal", store_id=1)
+
+
+def test_a_new_table_is_appended_and_a_held_one_replaced(spark, tmp_path, monkeypatch):
+    """Swapping partitions one by one is needed only where there are old rows."""
+    modes = []
+
+    def write_table(df, path, partition_by, mode="overwrite", cluster_by=None):
+        modes.append(mode)
+        write(df, path, partition_by, mode, cluster_by)
+
+    write = writers.write_table
+    monkeypatch.setattr(writers, "write_table", write_table)
+    for amount in (1, 2):
+        rows = spark.createDataFrame([(1, 7, amount), (2, 8, amount)], "row_id long, store_id long, amount int")
+        writers.replace_exported(rows, str(tmp_path / "table"), writers.PURCHASES_LAYOUT)
+    held = spark.read.parquet(str(tmp_path / "table"))
+    assert modes == ["append", "overwrite"]
+    assert sorted((r.row_id, r.amount) for r in held.collect()) == [(1, 2), (2, 2)]
