@@ -23,14 +23,16 @@ from tankbooks.llm.components import components
 from tankbooks.llm.storage import broadcast_if_small, materialised
 from tankbooks.llm.textarrays import LOWER, Words, mixed, raw, rolling, slices, split_words, word_hashes
 
-CELLS = 1 << 22  #: counters of the frequency sketch
-CELL_PARTS = 64
+PART = 1 << 18  #: counters of the frequency sketch that one group adds up
+LEAST_CELLS, MOST_CELLS = 20, 28  #: powers of two between which the sketch grows with the texts
+HELD = 1 << 22  #: shingles counted at once
 SLICE = 1_000_000  #: bytes of text handled at once
 GROUP = 2048  #: most sets compared side by side
 PAIRED = 32  #: sets of an entry up to which each pair is looked at by itself
 PARITY = ((1024, 0), (8192, 750))  #: classes of values, and from what size of set they are counted
 FREQUENT = np.uint64(1 << 63)
-ENTRY = {"entry": np.uint32, "set": np.uint64, "size": np.uint8, "before": np.uint32}
+EARLIER = ("even", "odd")  #: kinds of entries of which the smallest of a set travels with all others
+OWNER = {"set": np.uint64, "count": np.uint32, "size": np.uint8} | dict.fromkeys(EARLIER, np.uint32)
 SIZE_STEP = 1.06  #: sizes of sets travel as powers of this, in one byte
 
 
@@ -62,7 +64,7 @@ def shingles(texts: pa.Array, width: int, frequent: np.ndarray | None = None) ->
             of.append(which)
     value, text = np.concatenate(values) >> np.uint64(1), np.concatenate(of)
     if frequent is not None:
-        cell = value & np.uint64(CELLS - 1)
+        cell = value & np.uint64(8 * len(frequent) - 1)
         often = frequent[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1
         value |= often.astype(np.uint64) * FREQUENT
     order = np.lexsort((value, text))
@@ -192,33 +194,65 @@ def linked_pairs(values: np.ndarray, first: np.ndarray, similarity: int) -> Iter
                 group[group == group[j]] = group[i]
 
 
-def frequent_cells(texts: DataFrame, width: int) -> np.ndarray:
-    """Which cells of a fixed-size count of all shingles stand out, as packed bits.
+def index_postings(values: np.ndarray, first: np.ndarray, similarity: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The index entries of sets, packed by bucket, and for each bucket the sets they belong to.
 
-    The sketch only orders the shingles: a wrong guess costs time, never a link.
+    With a set go its smallest even and smallest odd entry, where they are in a smaller
+    bucket; otherwise its own id, which no other set has.
     """
+    entry, text = entries(values, first, similarity)
+    order = np.lexsort((entry, text))
+    entry, text = entry[order], text[order]
+    bucket = postings.bucket_of(entry, buckets)
+    opens = np.ones(len(entry), bool)
+    opens[1:] = (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1])
+    start = np.flatnonzero(opens)
+    of, ids = text[start], set_ids(values, first)
+    owner = {"set": ids[of], "count": np.diff(start, append=len(entry)), "size": rough_sizes(first)[of]}
+    for odd, name in enumerate(EARLIER):
+        chosen = np.flatnonzero((entry & np.uint64(1)) == odd)[::-1]
+        least = np.full(len(ids), np.iinfo(np.uint64).max)
+        least[text[chosen]] = entry[chosen]  # the last one assigned is the smallest
+        owner[name] = np.where(postings.bucket_of(least, buckets)[of] < bucket[start], least[of], ids[of])
+    packed = postings.packed(bucket, {"entry": entry.astype(np.uint32)})
+    owners = postings.packed(bucket[start], {name: owner[name].astype(kind) for name, kind in OWNER.items()})
+    for one, other in zip(packed, owners, strict=True):
+        yield pa.RecordBatch.from_arrays([*one.columns, *other.columns[1:]], ["bucket", "entry", *OWNER])
+
+
+def frequent_cells(texts: DataFrame, width: int, total: int) -> np.ndarray:
+    """Which cells of a count of all ``total`` shingles stand out, as packed bits.
+
+    The cells grow with the shingles, so that what counts as frequent stays the same in
+    larger tables.  They only order the shingles: a wrong guess costs time, never a link.
+    """
+    cells = 1 << min(max(total.bit_length() - 1, LEAST_CELLS), MOST_CELLS)
+
+    def pack(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        cell = np.sort(np.concatenate(held))
+        yield from postings.packed(cell // PART, {"cell": cell % PART})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int32)
+        held = [np.empty(0, np.int32)]
         for batch in slices(batches, limit=SLICE):
             values, _ = shingles(batch.column("text"), width)
-            np.add.at(total, values & np.uint64(CELLS - 1), 1)
-        parts = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in np.split(total, CELL_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(CELL_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+            held.append((values & np.uint64(cells - 1)).astype(np.int32))
+            if sum(map(len, held)) >= HELD:
+                yield from pack(held)
+                held = held[:1]
+        yield from pack(held)
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(CELLS // CELL_PARTS, np.int64)
-        for counts in table.column("counts"):
-            total += np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        counts = np.bincount(postings.unpacked(table, {"cell": np.int32})["cell"], minlength=PART)
+        usual = counts.mean()
+        often = np.packbits(counts > usual + 3 * usual**0.5 + 2)
+        return pa.table({"bucket": table.column("bucket")[:1], "often": pa.array([often.tobytes()], pa.binary())})
 
-    kind = "part int, counts binary"
-    rows = texts.mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
-    if not rows:
-        return np.zeros(CELLS // 8, np.uint8)
-    total = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in sorted(rows, key=lambda row: row["part"])])
-    usual = total.mean()
-    return np.packbits(total > usual + 3 * usual**0.5 + 2)
+    frequent = np.zeros((cells // PART, PART // 8), np.uint8)
+    counted = texts.mapInArrow(count, postings.schema({"cell": np.int32})).groupBy("bucket").applyInArrow(add, "bucket int, often binary")
+    for row in counted.collect():
+        frequent[row["bucket"]] = np.frombuffer(row["often"], np.uint8)
+    return frequent.ravel()
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> DataFrame:
@@ -249,26 +283,23 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
 
     far = int(np.log(100 / similarity) / np.log(SIZE_STEP)) + 1  # steps between the sizes of similar sets, at most
     sets = materialised(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, coarse array<long>, fine array<long>"))
-    frequent = frequent_cells(texts, width)
+    frequent = frequent_cells(texts, width, sets.agg(F.sum("n_shingles")).first()[0] or 0)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE):
             values, first = shingles(batch.column("text"), width, frequent)
-            entry, text = entries(values, first, similarity)
-            sets = set_ids(values, first)
-            order = np.lexsort((entry, text))
-            entry, text = entry[order], text[order]
-            before = np.where(np.diff(text, prepend=-1) > 0, sets[text], np.roll(entry, 1))  # the first entry has none
-            posting = {"entry": entry, "set": sets[text], "size": rough_sizes(first)[text], "before": before}
-            yield from postings.packed(postings.bucket_of(entry, buckets), {name: posting[name].astype(kind) for name, kind in ENTRY.items()})
+            yield from index_postings(values, first, similarity, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
         """Pair the sets of an entry whose sizes allow it; many of them are linked to the first instead.
 
-        Two sets that also share the entry before this one have already met there.
+        Two sets that also share an entry of a smaller bucket have already met there.
         """
-        found = postings.unpacked(table, ENTRY)
-        entry, node, size, earlier = found["entry"], found["set"].view(np.int64), found["size"].astype(np.int64), found["before"]
+        entry = postings.unpacked(table, {"entry": np.uint32})["entry"]
+        owner = postings.unpacked(table, OWNER)
+        of = np.repeat(np.arange(len(owner["set"])), owner["count"])
+        node, size = owner["set"].view(np.int64)[of], owner["size"].astype(np.int64)[of]
+        earlier = np.column_stack([owner[name] for name in EARLIER])[of]
         order = np.lexsort((node, size, entry))
         entry, node, size, earlier = entry[order], node[order], size[order], earlier[order]
         new = np.ones(len(entry), bool)
@@ -286,14 +317,14 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: int = 75) -> Dat
             together = (group[step:] == group[:-step]) & ~many[step:]
             if not together.any():
                 break
-            same = np.flatnonzero(together & (size[step:] - size[:-step] <= far) & (earlier[step:] != earlier[:-step]))
+            same = np.flatnonzero(together & (size[step:] - size[:-step] <= far) & (earlier[step:] != earlier[:-step]).all(axis=1))
             high, low = np.maximum(node[same + step], node[same]), np.minimum(node[same + step], node[same])
             pairs.append(np.column_stack([high, low, many[same]]))
         a, b, many = np.unique(np.concatenate(pairs), axis=0).T
         return pa.table({"a": a, "b": b, "many": many == 1})
 
     met = materialised(
-        texts.mapInArrow(index, postings.schema(ENTRY))
+        texts.mapInArrow(index, postings.schema({"entry": np.uint32} | OWNER))
         .groupBy("bucket").applyInArrow(meet, "a long, b long, many boolean")
         .groupBy("a", "b").agg(F.max("many").alias("many"))
     )

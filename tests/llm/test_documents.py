@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tankbooks.llm import anchors, jaccard, language, merkle, mixing, pieces, runindex, sharding
+from tankbooks.llm import anchors, jaccard, language, merkle, mixing, pieces, postings, runindex, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -158,6 +158,28 @@ def test_entries_meet_at_any_similarity(similarity):
         assert set(found[of == 0]) & set(found[of == 1]), size
 
 
+def test_similar_sets_are_paired_in_few_buckets():
+    """In the first one that both have an entry of, so that no link is lost, and in hardly any other."""
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(7)
+    shared = paired = 0
+    for _ in range(20):
+        one = np.sort(rng.integers(0, 2**62, 600, dtype=np.uint64))
+        other = one[rng.random(600) < 0.95]
+        found = pa.Table.from_batches(jaccard.index_postings(np.concatenate([one, other]), np.array([0, 600, 600 + len(other)]), 75, 40))
+        together = []
+        for row in range(found.num_rows):
+            entry = postings.unpacked(found.slice(row, 1), {"entry": np.uint32})["entry"]
+            owner = postings.unpacked(found.slice(row, 1), jaccard.OWNER)
+            if len(owner["set"]) == 2 and set(entry[: owner["count"][0]]) & set(entry[owner["count"][0] :]):
+                together.append(all(owner[name][0] != owner[name][1] for name in jaccard.EARLIER))
+        assert together[0]
+        shared, paired = shared + len(together), paired + sum(together)
+    assert shared > 20 * 30 and paired < 20 * 4
+
+
 def test_pieces_match_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
