@@ -38,7 +38,7 @@ def _month(c: str) -> F.Column:
 def ingest_journal_job(
     spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
 ) -> None:
-    """Export → typed journal, one row per ``row_id``, partitioned by store and month.
+    """Export → typed journal, one row per ``row_id``, partitioned by store.
 
     ``store_id`` names the shop of a one-shop export that has no ``store_id`` column.
     """
@@ -50,7 +50,7 @@ def ingest_journal_job(
 def ingest_tank_ledger_job(
     spark: SparkSession, source: str, table: str, fmt: str = "csv", store_id: int | None = None
 ) -> None:
-    """Export → typed tank ledger, partitioned by store and month."""
+    """Export → typed tank ledger, partitioned by store."""
     typed = led.ingest_tank_ledger(read_export(spark, source, "tank_ledger", fmt, store_id))
     replace_exported(typed.withColumn("month", _month("entry_date")), table, LEDGER_LAYOUT)
 
@@ -95,10 +95,9 @@ def write_typed_tables(raw: dict[str, DataFrame], typed: str) -> None:
 def ingest_all_job(spark: SparkSession, exports: str, typed: str) -> None:
     """Ingest the five sheet exports of ``exports`` (``<table>.parquet``) into typed tables under ``typed``.
 
-    Writes ``journal`` and ``tank_ledger`` partitioned by shop and month,
-    ``supply_purchases``, ``catalog`` and ``rates`` partitioned by shop, and ``settings`` as exported.  Reports
+    All tables are partitioned by shop; ``settings`` are as exported.  Reports
     then read these with :class:`tankbooks.plans.books.TypedBooks`: the text is
-    parsed and de-duplicated once, and date-ranged reports prune months.
+    parsed and de-duplicated once, and date-ranged reports skip other months.
     """
     write_typed_tables({name: read_table(spark, exports, name) for name in RAW}, typed)
 

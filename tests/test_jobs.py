@@ -217,3 +217,13 @@ def test_a_new_table_is_appended_and_a_held_one_replaced(spark, tmp_path, monkey
     held = spark.read.parquet(str(tmp_path / "table"))
     assert modes == ["append", "overwrite"]
     assert sorted((r.row_id, r.amount) for r in held.collect()) == [(1, 2), (2, 2)]
+
+
+def test_a_shop_with_many_months_is_written_to_few_files(spark, tmp_path):
+    """Files for each month of each shop would soon outweigh their rows."""
+    source, table = str(tmp_path / "export"), tmp_path / "journal"
+    journal_export(spark, source, [f"{year}-{month:02}-15" for year in (2022, 2023) for month in range(1, 13)])
+    for _ in range(2):
+        jobs.ingest_journal_job(spark, source, str(table), "parquet")
+        assert len(list(table.rglob("*.parquet"))) <= 4
+    assert spark.read.parquet(str(table)).select("month").distinct().count() == 24
