@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from tankbooks.llm.textarrays import raw, slices
 
 MARK = "▁"  #: stands for a space inside pieces
-REMEMBERED = 600_000  #: words whose ids a worker keeps
+REMEMBERED = 100_000  #: words that a worker notes before it drops those not seen since the last time
+SLICE = 1_000_000  #: bytes of text encoded at once
 
 
 class PieceTable:
@@ -52,8 +53,11 @@ class PieceTable:
         for name, i in self.ids.items():
             self.automaton.add_word(name, (len(name) - 1, i))
         self.automaton.make_automaton()
+        # Each memory has an older half, from which what is still in use moves back.
         self.follows: dict[int, bool] = {}
+        self.followed: dict[int, bool] = {}
         self.known: dict[bytes, bytes] = {}
+        self.knew: dict[bytes, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair again and again."""
@@ -73,10 +77,15 @@ class PieceTable:
         In place of a first token, ``size`` asks whether the other one is what its
         own text is encoded to.
         """
-        a, b = [] if one == self.size else [self.names[one]], self.names[other]
+        pair = one * self.size + other
+        stays = self.followed.get(pair)
+        if stays is None:
+            a, b = [] if one == self.size else [self.names[one]], self.names[other]
+            stays = self.merged("".join(a) + b) == [*a, b]
         if len(self.follows) >= 2 * REMEMBERED:
-            self.follows.clear()
-        self.follows[one * self.size + other] = stays = self.merged("".join(a) + b) == [*a, b]
+            self.followed = self.follows.copy()
+            self.follows.clear()  # in place, as encode_run holds it
+        self.follows[pair] = stays
         return stays
 
     def encode_run(self, text: str) -> list[int]:
@@ -109,10 +118,12 @@ class PieceTable:
         """Ids of a word as 32-bit integers, remembered for short words."""
         ids = self.known.get(word)
         if ids is None:
-            ids = array("i", self.encode(word.decode().replace(" ", MARK))).tobytes()
+            ids = self.knew.get(word)
+            if ids is None:
+                ids = array("i", self.encode(word.decode().replace(" ", MARK))).tobytes()
             if len(word) <= 64:
                 if len(self.known) >= REMEMBERED:
-                    self.known.clear()
+                    self.known, self.knew = {}, self.known
                 self.known[word] = ids
         return ids
 
@@ -171,7 +182,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
     docs = docs.drop(ids)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE):
             yield batch.append_column(ids, encode_batch(piece_table(model), batch.column(text)))
 
     return docs.mapInArrow(encoded, f"{_schema(docs)}{ids} array<int>")

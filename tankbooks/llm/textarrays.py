@@ -31,7 +31,11 @@ def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text, or one row."""
+    """The same rows in batches of at most ``limit`` bytes of text, or one row.
+
+    After the last one, Arrow gives back the memory it holds in reserve, as Spark keeps
+    idle workers beside those of the next step.
+    """
     for batch in batches:
         _, offsets = raw(batch.column(column))
         at = 0
@@ -39,6 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -188,6 +189,19 @@ def test_pieces_match_the_library(docs):
         assert row["ids"] == expected and row["decoded"] == library.decode(expected)
 
 
+def test_a_worker_remembers_few_words(monkeypatch):
+    """Words beyond the bound are dropped, except those still in use, and ids stay the same."""
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    with open(MODEL, "rb") as file:
+        table = pieces.PieceTable(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for i in range(2000):
+        text = f"the word{i} the"
+        assert pieces.encode_batch(table, pa.array([text]))[0].as_py() == library.encode(text)
+        assert len(table.known) + len(table.knew) <= 100 and b" the" in table.known | table.knew
+        assert len(table.follows) + len(table.followed) <= 200
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(8)
     parts = {"xx": ["sta", "mur", "ok "], "yy": ["lei", "no ", "vé"]}  # two invented languages
