@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tankbooks.llm import postings
 from tankbooks.llm.components import components
-from tankbooks.llm.storage import broadcast_if_small, materialised
+from tankbooks.llm.storage import join_named, materialised
 from tankbooks.llm.textarrays import LOWER, Words, mixed, raw, rolling, slices, split_words, word_hashes
 
 PART = 1 << 18  #: counters of the frequency sketch that one group adds up
@@ -379,7 +379,7 @@ def compare_sets(texts: DataFrame, sets: DataFrame, candidates: DataFrame, width
 
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     return (
-        texts.join(broadcast_if_small(chosen, 500_000), "doc_id")
+        join_named(texts, chosen, "doc_id")
         .select("set_id", "component", "block", "blocks", "text")
         .mapInArrow(collect_sets, "set_id long, component long, block long, blocks long, shingles binary")
         .select("set_id", "component", "block", "shingles", other)
