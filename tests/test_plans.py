@@ -1,5 +1,7 @@
 """Plan checks: no Python UDFs anywhere, date filters reach the scan, narrow scans."""
 
+import re
+
 import pytest
 
 from tankbooks.plans import reports
@@ -56,3 +58,13 @@ def test_journal_rows_are_sorted_after_the_shuffle_only(spark, sf001, report):
     """A task that reads a large file must not sort all of it at once."""
     before, after = plan_text(report(spark, sf001)).split("Exchange hashpartitioning(row_id")[::-1]
     assert "Sort" in after and "Sort" not in before
+
+
+@pytest.mark.parametrize("report", [reports.ingest_journal, reports.live_journal, reports.resent_lines, reports.tag_methods])
+def test_a_large_journal_is_sorted_by_more_tasks(spark, sf001, report, monkeypatch):
+    """The rows that one task sorts must not grow with the journal."""
+    from tankbooks.operators import journal
+
+    rows = spark.read.parquet(f"{sf001}/journal.parquet").count()
+    monkeypatch.setattr(journal, "ROWS_OF_A_TASK", rows // 30 + 1)
+    assert re.search(r"Exchange hashpartitioning\(row_id#\d+L?, 30\)", plan_text(report(spark, sf001)))
