refresh_journal: shuffle an export once on its way to the journal

Symptom: refresh_journal takes in three exports, and each of them was shuffled whole twice: on row_id to remove copies, then by shop to write the table.
Evidence: over 3.4 million journal rows each ingest wrote 524 MB of shuffle data, 269 for the first and 255 for the second, out of 1,830 MB for the whole query.
Fix: ingest_journal can deal out the rows in ranges of shop and row_id. Copies meet there, and the sort that removes them leaves the order in which the table is written, so the second shuffle and the second sort go.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3760 -> 3179 s, shuffle 18.07 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 5.09 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 15844 -> 16200 s, shuffle 120.14 -> 55.60 GB, spill 50.77 -> 45.05 GB, read 20.49 -> 30.65 GB, longest task 41 -> 51 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2905 -> 3207 s, shuffle 18.24 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 4.96 GB, longest task 30 -> 44 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -86,20 +86,30 @@ def distinct_rows(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     partition instead of all it has read of a large file.  ``tasks`` is what
     :func:`sorting_tasks` gives for the table.
     """
-    return _one_of_each(_copies_together(raw, tasks))
+    return _one_of_each(_copies_together(raw, tasks), "row_id")
 
 
-def _one_of_each(rows: DataFrame) -> DataFrame:
-    others = [c for c in rows.columns if c != "row_id"]
-    return rows.groupBy("row_id").agg(*[F.max(c).alias(c) for c in others]).select(*rows.columns)
+def _one_of_each(rows: DataFrame, *keys: str) -> DataFrame:
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*rows.columns)
 
 
-def ingest_journal(raw: DataFrame, tasks: int | None = None) -> DataFrame:
+def ingest_journal(raw: DataFrame, tasks: int | None = None, by_shop: bool = False) -> DataFrame:
     """The typed sales journal: one row per distinct ``row_id``; no row is dropped for bad values.
 
     Cells are parsed after the shuffle, so the parsing of one large file is shared out too.
+
+    ``by_shop`` is for tables stored by shop.  It adds ``month``, the first day of the row's
+    month, and one shuffle both brings copies together, which agree in their shop too, and
+    deals out the rows in ranges of shop and id: small shops share a task, a large one has
+    several.  The sort that removes copies then leaves each shop's rows in order of month and id.
     """
-    return _one_of_each(parse_journal(_copies_together(raw, tasks)))
+    if not by_shop:
+        return _one_of_each(parse_journal(_copies_together(raw, tasks)), "row_id")
+    ranges = ["store_id", "row_id"]
+    dealt = raw.repartitionByRange(*ranges) if tasks is None else raw.repartitionByRange(tasks, *ranges)
+    typed = parse_journal(dealt).withColumn("month", F.trunc("sale_date", "month"))
+    return _one_of_each(typed, "store_id", "month", "row_id")
 
 
 def live_journal(journal: DataFrame) -> DataFrame:

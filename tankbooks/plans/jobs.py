@@ -43,8 +43,7 @@ def ingest_journal_job(
     ``store_id`` names the shop of a one-shop export that has no ``store_id`` column.
     """
     raw = read_export(spark, source, "journal", fmt, store_id)
-    typed = jr.ingest_journal(raw, jr.sorting_tasks(raw)).withColumn("month", _month("sale_date"))
-    replace_exported(typed, table, JOURNAL_LAYOUT)
+    replace_exported(jr.ingest_journal(raw, jr.sorting_tasks(raw), by_shop=True), table, JOURNAL_LAYOUT, dealt=True)
 
 
 def ingest_tank_ledger_job(
@@ -83,8 +82,8 @@ def write_typed_tables(raw: dict[str, DataFrame], typed: str) -> None:
     rates = cat_ops.current_rate(raw["shop_settings"])
     write_table(rates, out("rates"), ["store_id"])
     write_table(raw["shop_settings"], out("settings"), ["store_id"])
-    journal = jr.ingest_journal(raw["journal"], jr.sorting_tasks(raw["journal"])).withColumn("month", _month("sale_date"))
-    replace_exported(journal, out("journal"), JOURNAL_LAYOUT)
+    journal = jr.ingest_journal(raw["journal"], jr.sorting_tasks(raw["journal"]), by_shop=True)
+    replace_exported(journal, out("journal"), JOURNAL_LAYOUT, dealt=True)
     ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))
     replace_exported(ledger, out("tank_ledger"), LEDGER_LAYOUT)
     bought = purchases.ingest_supply_purchases(raw["supply_purchases"], rates)

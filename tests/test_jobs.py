@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tankbooks.operators import catalog
+from tankbooks.operators import catalog, journal
 from tankbooks.plans import jobs
 from tankbooks.operators.journal import JOURNAL_COLUMNS
 from tankbooks.sources import writers
@@ -227,3 +229,31 @@ def test_a_shop_with_many_months_is_written_to_few_files(spark, tmp_path):
         jobs.ingest_journal_job(spark, source, str(table), "parquet")
         assert len(list(table.rglob("*.parquet"))) <= 4
     assert spark.read.parquet(str(table)).select("month").distinct().count() == 24
+
+
+def test_an_export_is_shuffled_and_sorted_once_on_its_way_to_the_journal(spark, tmp_path, monkeypatch):
+    """Removing copies and bringing each shop's rows together need the same shuffle."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        parquet(self, path, *args, **kwargs)
+
+    source = journal_export(spark, str(tmp_path / "export"), ["2024-05-01", "2024-06-01"])
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    jobs.ingest_journal_job(spark, source, str(tmp_path / "journal"), "parquet")
+    assert len(re.findall(r"Exchange ", plans[-1])) == len(re.findall(r"\bSort \[", plans[-1])) == 1
+
+
+@pytest.mark.parametrize("tasks", [None, 7])
+def test_rows_dealt_by_shop_are_those_of_the_journal(spark, tasks):
+    """Copies, cells without text and a shop with most of the rows; all made up for the test."""
+    cells = ["2024-05-01", "10:00", "Ana", "1x Tapa", "7.5", "VES", "50", "Efectivo", None, "0", "Activa"]
+    rows = [(i, 1 if i % 5 else i, *cells) for i in range(1, 101)]
+    rows += [(200 + i, 2, *(None if i == k else c for k, c in enumerate(cells))) for i in range(len(cells))] + [(300, 3, *[None] * len(cells))]
+    raw = spark.createDataFrame(rows + rows[::3], RAW["journal"])
+    dealt = journal.ingest_journal(raw, tasks, by_shop=True)
+    assert sorted(dealt.select(*JOURNAL_COLUMNS).collect(), key=str) == sorted(journal.ingest_journal(raw, tasks).collect(), key=str)
+    assert dealt.where("month is distinct from trunc(sale_date, 'month')").isEmpty()
+    assert dealt.where("store_id = 1").select(F.spark_partition_id()).distinct().count() > 1 or tasks is None
+    assert journal.ingest_journal(raw.limit(0), tasks, by_shop=True).isEmpty()
