@@ -75,11 +75,23 @@ class KeptBooks(TypedBooks):
         numbered = number_within(self.kept("sales"), [], order, "place", "bigint").crossJoin(top)
         return numbered.withColumns({"row_id": F.col("top") + F.col("place"), "month": F.trunc("sale_date", "month")}).drop("top", "place", "ts")
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """New statuses of exported rows, as ``row_id, new_status``.
+
+        Requests are judged once, however often the journal is read.  Their outcome is
+        written, so the planner knows its size: few changes are sent to the journal's rows,
+        and only many make it shuffle the journal.
+        """
+        table = fresh_folder(self.spark, "changes")
+        changes = status.apply_status_requests(self.kept("requests"), self.exported).select("row_id", "new_status")
+        changes.write.parquet(table)
+        return self.spark.read.schema(changes.schema).parquet(table)
+
     @cached_property
     def full_journal(self) -> DataFrame:
         """All journal rows with the status they have now, ``exported_status``, and the ticket of posted ones."""
-        changes = status.apply_status_requests(self.kept("requests"), self.exported).select("row_id", "new_status")
-        exported = self.exported.join(changes, "row_id", "left").select(
+        exported = self.exported.join(self.changes, "row_id", "left").select(
             *(c for c in self.exported.columns if c != "status"),
             F.coalesce("new_status", "status").alias("status"), F.col("status").alias("exported_status"),
         )

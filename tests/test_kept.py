@@ -64,6 +64,17 @@ def test_a_void_outlasts_new_exports_and_hits_one_row(spark, tmp_path):
     assert [(r["request_id"], r["rule"]) for r in books.kept("rejected_requests").collect()] == [(4, "no_reason")]
 
 
+def test_few_changed_statuses_do_not_shuffle_the_journal(spark, tmp_path):
+    """Made-up requests for a sold row, one without a reason and one for an unknown row."""
+    typed, at = str(tmp_path / "typed"), dt.datetime(2024, 12, 31, 20)
+    jobs.ingest_all_job(spark, export(spark, tmp_path / "export", ["2024-12-30", "2024-12-31", None]), typed)
+    requests = [(1, 1, 2, "void", "error", at), (2, 1, 1, "void", None, at), (3, 1, 9, "void", "error", at)]
+    kept.post_forms_job(spark, typed, "requests", requests=spark.createDataFrame(requests, REQUESTS))
+    journal = kept.KeptBooks(spark, typed).journal
+    assert sorted((r["row_id"], r["status"]) for r in journal.collect()) == [(1, "Activa"), (2, "ANULADA: error"), (3, "Activa")]
+    assert "hashpartitioning(row_id" not in journal._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stopped_batch_is_unseen_until_it_is_completed(spark, data_root, tmp_path, monkeypatch):
     folder, typed = f"{data_root}/sf0.001", str(tmp_path / "typed")
     jobs.ingest_all_job(spark, folder, typed)
