@@ -70,11 +70,12 @@ def ingest_supply_purchases_job(
     replace_exported(typed, table, PURCHASES_LAYOUT)
 
 
-def write_typed_tables(raw: dict[str, DataFrame], typed: str) -> None:
+def write_typed_tables(raw: dict[str, DataFrame], typed: str, journal_rows: int | None = None) -> None:
     """Type the five sheets, given by table name, and write them under ``typed``.
 
     The rows of each shop in a sheet replace what that shop exported before; other shops'
-    rows stay, and so does a sheet that a shop hasn't exported this time.
+    rows stay, and so does a sheet that a shop hasn't exported this time.  ``journal_rows``
+    saves counting the raw journal again.
     """
     def out(name: str) -> str:
         return f"{typed.rstrip('/')}/{name}"
@@ -82,7 +83,7 @@ def write_typed_tables(raw: dict[str, DataFrame], typed: str) -> None:
     rates = cat_ops.current_rate(raw["shop_settings"])
     write_table(rates, out("rates"), ["store_id"])
     write_table(raw["shop_settings"], out("settings"), ["store_id"])
-    journal = jr.ingest_journal(raw["journal"], jr.sorting_tasks(raw["journal"]), by_shop=True)
+    journal = jr.ingest_journal(raw["journal"], jr.sorting_tasks(raw["journal"], journal_rows), by_shop=True)
     replace_exported(journal, out("journal"), JOURNAL_LAYOUT, dealt=True)
     ledger = led.ingest_tank_ledger(raw["tank_ledger"]).withColumn("month", _month("entry_date"))
     replace_exported(ledger, out("tank_ledger"), LEDGER_LAYOUT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tankbooks.plans.books import TypedBooks
@@ -23,10 +23,14 @@ def load_workbooks(spark: SparkSession, workbooks: str, typed: str, shop: int |
     amounts (the exchange rate for settings).
     """
     staged = fresh_folder(spark, "workbooks")
+    sales = Observation()
     for table in RAW:
-        read_workbooks(spark, workbooks, table, shop).write.parquet(f"{staged}/{table}")
+        rows = read_workbooks(spark, workbooks, table, shop)
+        if table == "journal":
+            rows = rows.observe(sales, F.count("*").alias("rows"))
+        rows.write.parquet(f"{staged}/{table}")
     raw = {table: spark.read.schema(schema).parquet(f"{staged}/{table}") for table, schema in RAW.items()}
-    write_typed_tables(raw, typed)
+    write_typed_tables(raw, typed, sales.get["rows"])
     books = TypedBooks(spark, typed, workbooks)
     loaded = {
         "journal": (books.journal.where(F.col("origin") == EXPORTED), "sale_date", "amount"),

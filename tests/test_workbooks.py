@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from tankbooks.operators import journal as operators_journal
 from tankbooks.plans.books import TypedBooks
 from tankbooks.plans.workbooks import load_workbooks
 from tankbooks.sources.workbooks import read_workbooks
@@ -66,6 +67,20 @@ def test_loading_a_shop_again_replaces_its_rows_and_no_others(spark, tmp_path):
     assert {(p["store_id"], p["sku"], p["category"], p["tracks_stock"]) for p in products} == {(s, "Tapa", "💧 Productos Generales", False) for s in (1, 2)}
 
 
+def test_rows_are_counted_while_they_are_read(spark, tmp_path, monkeypatch):
+    """The staged journal isn't read once more only to tell how many tasks should sort it."""
+    counted, frame = [], type(spark.range(0))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda self: counted.append(self.columns) or count(self))
+    monkeypatch.setattr(operators_journal, "ROWS_OF_A_TASK", 1)
+    tasks, ingest = [], operators_journal.ingest_journal
+    monkeypatch.setattr(operators_journal, "ingest_journal", lambda raw, n=None, **how: tasks.append(n) or ingest(raw, n, **how))
+    lines = [sale("2024-01-02", "1x Tapa", n) for n in range(9)]
+    sheet(tmp_path / "books", 1, "sales", a="\n".join([SPANISH, *lines]))
+    assert [tuple(row) for row in load_workbooks(spark, str(tmp_path / "books"), str(tmp_path / "typed")).collect()] == [(1, "journal", 9, 9, 0, 36.0)]
+    assert (counted, tasks[:1]) == ([], [9])
+
+
 def test_a_file_without_known_headers_is_refused(spark, tmp_path):
     sheet(tmp_path, 1, "sales", a="\n".join([SPANISH, sale("2024-01-02", "1x Tapa", 1)]), b=sale("2024-01-02", "1x Tapa", 1))
     with pytest.raises(PySparkException, match="no known header"):
